@@ -62,27 +62,34 @@ def with_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[
 
 def _combine(carry: Column, local: Column, how: str) -> Column:
     if how == "sum":
-        return F.coalesce(carry, F.lit(0)) + local
+        return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
     if how == "min":
         return F.least(carry, local)
     return F.greatest(carry, local)
 
 
 def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
-                 aggs: Sequence[Agg], frame: str = "rows") -> DataFrame:
+                 aggs: Sequence[Agg], frame: str = "rows",
+                 exclusive: Sequence[Agg] = ()) -> DataFrame:
     """Add running aggregates per key in ``order`` (inclusive of the current row).
 
-    ``block`` must not decrease along ``order`` within a key. With
+    ``exclusive`` aggregates cover only the rows strictly before the current
+    one (null for a key's first row), e.g. the previous row's time as a running
+    max. ``block`` must not decrease along ``order`` within a key. With
     ``frame="range"`` rows that tie on ``order`` share one result, and ``block``
     must be a function of the order value so ties never straddle blocks.
     """
     base, sk = with_safe_keys(df.withColumn("_blk", block), keys)
     local_w = Window.partitionBy(*sk, "_blk").orderBy(*order)
+    before_w = local_w.rowsBetween(Window.unboundedPreceding, -1)
     local_w = (local_w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if frame == "range"
                else local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = base
     for a in aggs:
         local = local.withColumn(f"_l_{a.name}", _LOCAL[a.merge](a.expr).over(local_w))
+    for a in exclusive:
+        local = local.withColumn(f"_l_{a.name}", _LOCAL[a.merge](a.expr).over(before_w))
+    aggs = [*aggs, *exclusive]
 
     totals = base.groupBy(*sk, "_blk").agg(
         *[_LOCAL[a.merge](a.expr).alias(f"_t_{a.name}") for a in aggs])
@@ -108,7 +115,11 @@ def keyed_rows_frame(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     """Aggregate over the current row and up to ``preceding`` rows before it, per key.
 
     Adds the aggregates and keeps the per-key row number in ``number_col``.
+    ``rows_per_block`` must be at least ``preceding`` so that a frame never
+    reaches back further than the previous block.
     """
+    if rows_per_block < preceding:
+        raise ValueError("rows_per_block must be at least the number of preceding rows")
     numbered = keyed_row_number(df, keys, order, block, number_col)
     numbered = numbered.withColumn("_rb", F.floor((F.col(number_col) - 1) / rows_per_block))
     halo = (numbered.where(F.pmod(F.col(number_col) - 1, F.lit(rows_per_block))
