@@ -54,7 +54,8 @@ def canon(value, places: int = 6):
     if isinstance(value, dict):
         return ("map", tuple(sorted((canon(k), canon(v)) for k, v in value.items())))
     if hasattr(value, "asDict") and callable(value.asDict):
-        return tuple(canon(v) for v in value)
+        # Structs compare by field name, like DuckDB structs fetched as dicts.
+        return ("map", tuple(sorted((k, canon(v)) for k, v in value.asDict().items())))
     if isinstance(value, (list, tuple)):
         return tuple(canon(v) for v in value)
     if isinstance(value, bool):
