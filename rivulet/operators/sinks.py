@@ -17,6 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+# Values are written and read exactly: no whitespace trimming, null as an empty
+# field, an empty string as "".
+CSV_TEXT_OPTIONS = {"nullValue": "", "emptyValue": "\"\"", "ignoreLeadingWhiteSpace": "false",
+                    "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "|", mode: str = "overwrite",
                     order: Sequence[str] | None = None) -> None:
     """Write ``df`` as headerless delimited text; nulls become empty fields.
@@ -25,13 +31,13 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", mode: str = "overw
     so concatenating the part files in name order gives the sorted file.
     """
     out = df.orderBy(*order) if order else df
-    (out.write.mode(mode).option("sep", sep).option("header", "false")
-        .option("nullValue", "").option("emptyValue", "\"\"").csv(path))
+    (out.write.mode(mode).options(**CSV_TEXT_OPTIONS).option("sep", sep).option("header", "false")
+        .csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "|") -> DataFrame:
-    return (spark.read.schema(schema).option("sep", sep).option("header", "false")
-            .option("nullValue", "").csv(path))
+    return (spark.read.schema(schema).options(**CSV_TEXT_OPTIONS).option("sep", sep)
+            .option("header", "false").csv(path))
 
 
 def stream_to_delimited(stream: DataFrame, path: str, checkpoint: str, sep: str = "|",
@@ -41,8 +47,8 @@ def stream_to_delimited(stream: DataFrame, path: str, checkpoint: str, sep: str
     The file sink records committed files in its own log, so a restart from the
     same checkpoint never duplicates output.
     """
-    writer = (stream.writeStream.format("csv").outputMode("append")
-              .option("sep", sep).option("header", "false").option("nullValue", "")
+    writer = (stream.writeStream.format("csv").outputMode("append").options(**CSV_TEXT_OPTIONS)
+              .option("sep", sep).option("header", "false")
               .option("path", path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
