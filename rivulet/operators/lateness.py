@@ -14,8 +14,8 @@ Distribution:
 * each key's rows are cut into *segments* wherever two consecutive event times
   are more than ``gap`` apart. Windows never reach across such a cut, whatever
   rows are rejected, so segments are independent; they are found from a
-  per-(key, gap bucket) summary and folded one segment per group with
-  ``applyInPandas`` in arrival order.
+  per-(key, gap bucket) summary and folded in arrival order, many segments per
+  Arrow batch (``fold_sorted_groups``).
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.grouped_fold import fold_sorted_groups, group_starts
 from rivulet.operators.ordered import keyed_prefix
 from rivulet.operators.windows import Agg, floor_to
 
@@ -57,7 +58,7 @@ def with_segments(rows: DataFrame, gap: int) -> DataFrame:
 
 
 def session_fold(gap: int, lateness: int):
-    """``applyInPandas`` function folding one (key, segment) in arrival order.
+    """Fold for ``fold_sorted_groups`` over (key, segment) groups in arrival order.
 
     Emits rows of ``OUTCOME_SCHEMA``: ``kind`` is ``session`` (final sessions),
     ``rejected`` (late rows) or ``firing`` (every time a session fires: when
@@ -65,11 +66,17 @@ def session_fold(gap: int, lateness: int):
     the end of input for sessions that never fired).
     """
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("arrival_seq", kind="stable")
+    def fold(batch: pd.DataFrame) -> pd.DataFrame:
+        out: list[dict] = []
+        bounds = np.flatnonzero(group_starts(batch, ["key", "segment"])).tolist() + [len(batch)]
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            fold_group(batch.iloc[lo:hi], out)
+        columns = [c.split()[0] for c in OUTCOME_SCHEMA.split(", ")]
+        return pd.DataFrame({c: pd.Series([r.get(c) for r in out], dtype=object) for c in columns})
+
+    def fold_group(pdf: pd.DataFrame, out: list[dict]) -> None:
         key = pdf["key"].iloc[0]
         sessions: list[dict] = []
-        out: list[dict] = []
 
         def emit_firing(s: dict, before) -> None:
             s["revision"] += 1
@@ -109,8 +116,6 @@ def session_fold(gap: int, lateness: int):
                 emit_firing(s, None)
             out.append({"kind": "session", "key": key, "session_start": s["start"],
                         "session_end": s["end"], "joined": _joined(s["values"])})
-        columns = [c.split()[0] for c in OUTCOME_SCHEMA.split(", ")]
-        return pd.DataFrame({c: pd.Series([r.get(c) for r in out], dtype=object) for c in columns})
 
     return fold
 
@@ -126,4 +131,5 @@ def late_sessions(rows: DataFrame, gap: int, delay: int, lateness: int,
     """All outcomes (sessions, rejected rows, firings) of the late-session rule."""
     staged = with_segments(with_watermark_before(rows.select("arrival_seq", "key", "value", "ts"),
                                                  delay, block), gap)
-    return staged.groupBy("key", "segment").applyInPandas(session_fold(gap, lateness), OUTCOME_SCHEMA)
+    return fold_sorted_groups(staged, ["key", "segment"], ["arrival_seq"], session_fold(gap, lateness),
+                              OUTCOME_SCHEMA)

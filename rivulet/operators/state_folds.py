@@ -1,10 +1,10 @@
 """Per-key state machines that no combination of built-in expressions captures.
 
-They run as ``groupBy(...).applyInPandas`` over *segments*: stretches of one
-key's rows between points where the state is certainly reset (for time-to-live
-state, a pause of at least the TTL). Segments are found with the two-level
-scans of ``rivulet.operators.ordered``, so a hot key is spread over as many
-tasks as it has segments, and each task folds one segment with vectorised NumPy.
+They run over *segments*: stretches of one key's rows between points where the
+state is certainly reset (for time-to-live state, a pause of at least the TTL).
+Segments are found with the two-level scans of ``rivulet.operators.ordered``,
+so a hot key is spread over as many tasks as it has segments; the folds are
+vectorised over all segments of an Arrow batch (``fold_sorted_groups``).
 """
 
 from __future__ import annotations
@@ -44,13 +44,43 @@ def running_min_with_ttl(values: np.ndarray, clock: np.ndarray, ttl: int) -> np.
     return out
 
 
+def segmented_running_min_with_ttl(groups: np.ndarray, values: np.ndarray, clock: np.ndarray,
+                                   ttl: int) -> np.ndarray:
+    """``running_min_with_ttl`` for many segments at once.
+
+    ``groups`` labels the segments (rows sorted by segment, then processing
+    order). Each pass computes segmented running minima and write times with
+    pandas group-wise scans and splits every segment at its first expiry; passes
+    repeat until no segment expires inside, so the cost is a few vectorised
+    passes rather than a Python step per row.
+    """
+    grp = pd.Series(groups).to_numpy()
+    v = pd.Series(values.astype(np.int64))
+    t = pd.Series(clock.astype(np.int64))
+    while True:
+        g = pd.Series(grp)
+        run_min = v.groupby(g, sort=False).cummin()
+        prev_min = run_min.groupby(g, sort=False).shift(1)
+        writes = prev_min.isna() | (v < prev_min)
+        write_time = t.where(writes, np.iinfo(np.int64).min)
+        last_write = write_time.groupby(g, sort=False).cummax()
+        prev_write = last_write.groupby(g, sort=False).shift(1)
+        expired = (prev_write.notna() & (t - prev_write >= ttl)).to_numpy()
+        if not expired.any():
+            return run_min.to_numpy()
+        first = expired & (pd.Series(expired).groupby(g, sort=False).cumsum().to_numpy() == 1)
+        starts = np.r_[True, grp[1:] != grp[:-1]] | first
+        grp = np.cumsum(starts)
+
+
 def fold_running_min_ttl(ttl: int):
-    """``applyInPandas`` function: input columns line_id, pos, key, value, clock."""
+    """Fold for ``fold_sorted_groups``: columns line_id, pos, key, value, clock, seg_n."""
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["line_id", "pos"], kind="stable")
-        mins = running_min_with_ttl(pdf["value"].to_numpy(np.int64),
-                                    pdf["clock"].to_numpy(np.int64), ttl)
+        starts = np.r_[True, (pdf["key"].to_numpy()[1:] != pdf["key"].to_numpy()[:-1])
+                       | (pdf["seg_n"].to_numpy()[1:] != pdf["seg_n"].to_numpy()[:-1])]
+        mins = segmented_running_min_with_ttl(np.cumsum(starts), pdf["value"].to_numpy(np.int64),
+                                              pdf["clock"].to_numpy(np.int64), ttl)
         return pd.DataFrame({"line_id": pdf["line_id"].to_numpy(), "pos": pdf["pos"].to_numpy(),
                              "key": pdf["key"].to_numpy(), "value": pdf["value"].to_numpy(),
                              "running_min": mins.astype(np.int32)})

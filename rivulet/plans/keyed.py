@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import keyed_pairs, split_keep_inner
+from rivulet.operators.grouped_fold import fold_sorted_groups
 from rivulet.operators.ordered import keyed_prefix, keyed_row_number, keyed_rows_frame
 from rivulet.operators.state_folds import fold_running_min_ttl
 from rivulet.operators.windows import Agg, gap_sessions, sliding_aggregate, tumbling_aggregate
@@ -171,9 +172,8 @@ def running_min_ttl_of(pairs: DataFrame, ttl: int = TTL_MICROS,
     each stretch between certain expiries is folded in order by one task.
     """
     s = ttl_segments_of(pairs, ttl, block_lines).select("line_id", "pos", "key", "value", "clock", "seg_n")
-    return s.groupBy("key", "seg_n").applyInPandas(
-        fold_running_min_ttl(ttl),
-        "line_id bigint, pos int, key string, value int, running_min int")
+    return fold_sorted_groups(s, ["key", "seg_n"], ["line_id", "pos"], fold_running_min_ttl(ttl),
+                              "line_id bigint, pos int, key string, value int, running_min int")
 
 
 def keyed_running_min_ttl(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -67,3 +67,17 @@ def test_small_cases(spark):
     assert [r.sum_v for r in sums.collect()] == [6, 15, 24]
     sliding = keyed.sliding_count_sums_of(pairs).where("key = 'a'").orderBy("n")
     assert [r.total for r in sliding.collect()] == [1, 3, 6, 10, 15, 21, 28, 36, 45]
+
+
+def test_segmented_min_matches_single_segment_fold():
+    import numpy as np
+
+    from rivulet.operators.state_folds import running_min_with_ttl, segmented_running_min_with_ttl
+    rng = np.random.default_rng(7)
+    groups = np.repeat(np.arange(40), rng.integers(1, 30, size=40))
+    values = rng.integers(-50, 50, size=len(groups))
+    clock = np.cumsum(rng.integers(0, 4, size=len(groups)))
+    got = segmented_running_min_with_ttl(groups, values, clock, 6)
+    want = np.concatenate([running_min_with_ttl(values[groups == g], clock[groups == g], 6)
+                           for g in np.unique(groups)])
+    assert (got == want).all()
