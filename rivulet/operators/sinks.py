@@ -62,9 +62,16 @@ class KeyedUpsertStore:
         self.key_cols = list(key_cols)
         self.partition_cols = list(partition_cols)
 
+    def _target(self, write_id: int) -> str:
+        return f"{self.path}/write_id={int(write_id):020d}"
+
+    def written(self, spark: SparkSession, write_id: int) -> DataFrame:
+        """The documents of one write, as stored."""
+        return spark.read.parquet(self._target(write_id))
+
     def upsert(self, df: DataFrame, write_id: int) -> None:
         """Write the documents of one batch; repeating ``write_id`` replaces it."""
-        target = f"{self.path}/write_id={int(write_id):020d}"
+        target = self._target(write_id)
         (df.write.mode("overwrite").partitionBy(*self.partition_cols).parquet(target)
          if self.partition_cols else df.write.mode("overwrite").parquet(target))
 

@@ -159,8 +159,10 @@ class TraceRelinker:
         spans, quarantined = decode_span_messages(batch)
         quarantined.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id:020d}")
         spans.write.mode("overwrite").parquet(f"{self.root}/spans/batch={batch_id:020d}")
+        # Later steps read the decoded batch back instead of decoding it again.
+        written = self.spark.read.parquet(f"{self.root}/spans/batch={batch_id:020d}")
+        touched = written.select("trace_id").distinct()
         all_spans = self._spans().where(F.col("batch") <= batch_id).drop("batch")
-        touched = spans.select("trace_id").distinct()
         mine = all_spans.join(touched, "trace_id", "left_semi")
         days = mine.groupBy("trace_id").agg(utc_date(F.min("received_at")).alias("day"))
         links = trace_link_counts(to_span_frame(distinct_spans_of(mine)))
@@ -171,6 +173,7 @@ class TraceRelinker:
                                                                   "error_count")),
                                           lambda x: x["parent"].isNotNull()).alias("links")))
         self.trace_links.upsert(per_trace, batch_id)
+        per_trace = self.trace_links.written(self.spark, batch_id)
         current = self.trace_links.read(self.spark)
         edges = current.select("day", F.explode("links").alias("l"))
         daily = (edges.groupBy("day", F.col("l.parent").alias("parent"), F.col("l.child").alias("child"))
