@@ -43,12 +43,20 @@ def hot_items_counts_stream(clicks: DataFrame, delay: str = "0 seconds") -> Data
 
     The watermark trails event time by ``delay``; a window is emitted (append
     mode) when the watermark passes its end, which is the per-window timer.
+    Views are first counted per item and 5-minute pane; the sliding windows
+    then add up pane counts, so state holds one entry per item, pane and
+    window instead of one per view and window. A pane's time is its last
+    instant (``window_time``), which carries the watermark to the second stage
+    and falls in exactly the windows that cover the pane.
     """
+    slide = f"{SLIDE_MS // 60000} minutes"
     v = views(clicks).select("item_id", F.timestamp_seconds("ts").alias("event_time"))
-    return (v.withWatermark("event_time", delay)
-             .groupBy(F.window("event_time", f"{WINDOW_MS // 60000} minutes",
-                               f"{SLIDE_MS // 60000} minutes"), "item_id")
-             .agg(F.count(F.lit(1)).alias("view_count")))
+    panes = (v.withWatermark("event_time", delay)
+              .groupBy(F.window("event_time", slide), "item_id")
+              .agg(F.count(F.lit(1)).alias("pane_count"))
+              .select("item_id", F.window_time("window").alias("pane_time"), "pane_count"))
+    return (panes.groupBy(F.window("pane_time", f"{WINDOW_MS // 60000} minutes", slide), "item_id")
+                 .agg(F.sum("pane_count").alias("view_count")))
 
 
 def start_hot_items(clicks: DataFrame, sink_path: str, checkpoint: str,
