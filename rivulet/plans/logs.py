@@ -163,3 +163,17 @@ WORD_COUNTS_ORDERED_SQL = f"""
 WITH c AS ({MESSAGE_WORD_COUNTS_SQL})
 SELECT row_number() OVER (ORDER BY frequency DESC, word)::INTEGER AS position, word, frequency FROM c
 """
+
+
+def log_strict_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Messages rejected by the strict log schema, with offset and raw value."""
+    _, quarantined = strict_split_of(_logs(spark, sf_dir))
+    return quarantined
+
+
+LOG_STRICT_QUARANTINE_SQL = f"""
+SELECT kafka_offset, value FROM log_messages
+WHERE NOT coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT'
+                        AND json_type(value, '$.name') = 'VARCHAR' AND json_exists(value, '$.msg')
+                        AND json_exists(value, '$.requestId') END, false)
+"""

@@ -92,3 +92,5 @@ PLAYER_TOP3_SQL = _SCORE_PARSE_SQL + """
 SELECT row_number() OVER (ORDER BY num DESC, player)::INTEGER AS rank, player, num FROM
   (SELECT player, count(season)::BIGINT AS num FROM v GROUP BY player ORDER BY num DESC, player LIMIT 3)
 """
+SCORE_LINES_QUARANTINE_SQL = _SCORE_PARSE_SQL + """
+SELECT line_no, line FROM score_lines WHERE line_no NOT IN (SELECT line_no FROM v)"""

@@ -83,3 +83,15 @@ SELECT kafka_offset, (i + 1)::INTEGER AS item_pos,
   TRY_CAST(json_extract(items, '$[' || i || '].score') AS FLOAT) AS score
 FROM e
 """
+
+
+def search_response_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Responses that are not JSON objects, with offset and raw value."""
+    _, quarantined = parse_responses_of(read_table(spark, sf_dir, "search_responses"))
+    return quarantined
+
+
+SEARCH_RESPONSE_QUARANTINE_SQL = f"""
+SELECT kafka_offset, value FROM search_responses
+WHERE NOT coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)
+"""
