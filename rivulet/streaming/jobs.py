@@ -216,3 +216,92 @@ def start_trace_relink(messages: DataFrame, relinker: TraceRelinker, checkpoint:
     writer = (messages.writeStream.foreachBatch(relinker.process)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
+
+
+# -- stream-stream join -----------------------------------------------------------------------
+
+def same_second_view_buy_stream(clicks: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Views and purchases of one user in the same second, joined as two streams.
+
+    Both sides carry a watermark and the join condition bounds event time on
+    both sides (equal seconds), so Spark drops join state once the watermark
+    passes it; rows later than the watermark are not joined.
+    """
+    ev = (clicks.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+                .withColumn("event_time", F.timestamp_seconds("ts")))
+    v = (ev.where(F.col("behavior") == "pv")
+           .select(F.col("user_id").alias("v_user"), F.col("ts").alias("v_ts"),
+                   F.col("item_id").alias("view_item_id"), F.col("event_time").alias("v_time"))
+           .withWatermark("v_time", delay))
+    b = (ev.where(F.col("behavior") == "buy")
+           .select(F.col("user_id").alias("b_user"), F.col("ts").alias("b_ts"),
+                   F.col("item_id").alias("buy_item_id"), F.col("event_time").alias("b_time"))
+           .withWatermark("b_time", delay))
+    cond = ((F.col("v_user") == F.col("b_user")) & (F.col("v_ts") == F.col("b_ts"))
+            & (F.col("b_time") >= F.col("v_time")) & (F.col("b_time") <= F.col("v_time")))
+    return v.join(b, cond, "inner").select(F.col("v_user").alias("user_id"), F.col("v_ts").alias("ts"),
+                                           "view_item_id", "buy_item_id")
+
+
+# -- global extrema with retraction -------------------------------------------------------------
+
+class ExtremaTracker:
+    """``foreachBatch`` state for the rows holding both the largest count and the
+    lowest price seen so far.
+
+    Kept state is the two extrema and the rows that currently hold both; a row
+    that stops qualifying can never qualify again (the maximum only grows and
+    the minimum only falls), so the state stays as small as the answer. Each
+    batch writes the complete current answer under its batch id; ``result``
+    reads the latest, so earlier answers are retracted by replacement.
+    """
+
+    COLUMNS = ["trade_id", "catg", "cnt", "ts", "price", "qty"]
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _previous(self, batch_id: int) -> DataFrame | None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/answers")
+        if not path.getFileSystem(conf).exists(path):
+            return None
+        answers = self.spark.read.parquet(f"{self.root}/answers").where(F.col("batch") < batch_id)
+        last = answers.agg(F.max("batch")).first()[0]
+        return None if last is None else answers.where(F.col("batch") == last).drop("batch")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*self.COLUMNS)
+        prev = self._previous(batch_id)
+        b = rows.agg(F.max("cnt").alias("mx"), F.min("price").alias("mn"))
+        if prev is not None:
+            p = prev.agg(F.max("_max_cnt").alias("pmx"), F.min("_min_price").alias("pmn"))
+            ext = b.crossJoin(p).select(F.greatest("mx", "pmx").alias("_max_cnt"),
+                                        F.least("mn", "pmn").alias("_min_price"))
+            kept = prev.select(*self.COLUMNS).where(F.col("trade_id").isNotNull())
+            candidates = kept.unionByName(rows)
+        else:
+            ext = b.select(F.col("mx").alias("_max_cnt"), F.col("mn").alias("_min_price"))
+            candidates = rows
+        answer = (candidates.crossJoin(F.broadcast(ext))
+                            .where((F.col("cnt") == F.col("_max_cnt")) & (F.col("price") == F.col("_min_price"))))
+        # A marker row keeps the extrema when no row holds both.
+        marker = ext.select(*[F.lit(None).cast(t).alias(c) for c, t in
+                              [("trade_id", "bigint"), ("catg", "string"), ("cnt", "int"), ("ts", "bigint"),
+                               ("price", "double"), ("qty", "int")]], "_max_cnt", "_min_price")
+        (answer.unionByName(marker).write.mode("overwrite")
+               .parquet(f"{self.root}/answers/batch={batch_id:020d}"))
+
+    def result(self) -> DataFrame:
+        answers = self.spark.read.parquet(f"{self.root}/answers")
+        last = answers.agg(F.max("batch")).first()[0]
+        return (answers.where((F.col("batch") == last) & F.col("trade_id").isNotNull())
+                       .select(*self.COLUMNS))
+
+
+def start_extrema_rows(trades: DataFrame, tracker: ExtremaTracker, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    writer = trades.writeStream.foreachBatch(tracker.process).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()

@@ -92,3 +92,48 @@ def test_csv_copy_is_exactly_once_across_restarts(spark):
         assert q.awaitTermination(600)
     out = read_delimited(spark, f"{work}/sink", "region string, user_id string, access_time bigint")
     assert spark_rows(out) == spark_rows(log)
+
+
+def test_extrema_stream_retracts_rows_that_stop_qualifying(spark):
+    folder = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="extrema-", dir="/tmp")
+    t = read_table(spark, folder, "trades")
+    _split(t, f"{work}/src", "trades", "trade_id", 3)
+    tracker = jobs.ExtremaTracker(spark, f"{work}/state")
+    q = jobs.start_extrema_rows(table_stream(spark, f"{work}/src", "trades", 1), tracker, f"{work}/ck")
+    assert q.awaitTermination(600)
+    from rivulet.plans import trades
+    assert spark_rows(tracker.result()) == spark_rows(trades.trade_extrema_rows(spark, folder))
+
+
+def test_extrema_stream_small_case(spark):
+    # (catg, cnt, price) one row per batch: A 12 3.0, B 2 4.1, B 1 4.5, C 2 4.0, A 2 5.0, C 12 2.5.
+    work = tempfile.mkdtemp(prefix="extrema-small-", dir="/tmp")
+    rows = [("A", 12, 3.0), ("B", 2, 4.1), ("B", 1, 4.5), ("C", 2, 4.0), ("A", 2, 5.0), ("C", 12, 2.5)]
+    df = spark.createDataFrame([(i, c, n, i, p, 1) for i, (c, n, p) in enumerate(rows, start=1)],
+                               "trade_id bigint, catg string, cnt int, ts bigint, price double, qty int")
+    _split(df, f"{work}/src", "trades", "trade_id", 6)
+    tracker = jobs.ExtremaTracker(spark, f"{work}/state")
+    q = jobs.start_extrema_rows(table_stream(spark, f"{work}/src", "trades", 1), tracker, f"{work}/ck")
+    assert q.awaitTermination(600)
+    assert [(r.catg, r.cnt, r.price) for r in tracker.result().collect()] == [("C", 12, 2.5)]
+
+
+def test_view_buy_stream_join_equals_batch_on_ordered_clicks(spark):
+    work = tempfile.mkdtemp(prefix="join-", dir="/tmp")
+    base = 1_777_852_800
+    rows = []
+    for i in range(200):
+        rows.append((i % 7, 100 + i % 5, 1, "pv", base + i))
+        if i % 3 == 0:
+            rows.append((i % 7, 200 + i % 4, 1, "buy", base + i))
+    clicks = spark.createDataFrame(rows, "user_id bigint, item_id bigint, category_id int, behavior string, ts bigint")
+    _split(clicks, f"{work}/src", "user_behavior", "ts", 4)
+    joined = jobs.same_second_view_buy_stream(table_stream(spark, f"{work}/src", "user_behavior", 1))
+    q = (joined.writeStream.format("memory").queryName("view_buy_out").outputMode("append")
+               .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
+    assert q.awaitTermination(600)
+    from rivulet.plans.shop import views
+    v = views(clicks).select("user_id", "ts", F.col("item_id").alias("view_item_id"))
+    b = clicks.where("behavior = 'buy'").select("user_id", "ts", F.col("item_id").alias("buy_item_id"))
+    assert spark_rows(spark.table("view_buy_out")) == spark_rows(v.join(b, ["user_id", "ts"]))
