@@ -143,3 +143,32 @@ def _join(values: list) -> str:
 
 # The batch fold is re-exported for callers that replay a stored stream.
 batch_session_fold = session_fold
+
+
+CHANGELOG_SCHEMA = "kafka_offset bigint, change_no int, is_add boolean, name string, total bigint"
+
+
+def _changelog_fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (name,) = key
+    total = int(state.get[0]) if state.exists else 0
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values("kafka_offset", kind="stable")
+    out = []
+    for offset in pdf["kafka_offset"].tolist():
+        if total == 0:
+            out.append((int(offset), 1, True, name, 1))
+        else:
+            out.append((int(offset), 1, False, name, total))
+            out.append((int(offset), 2, True, name, total + 1))
+        total += 1
+    state.update((total,))
+    yield pd.DataFrame(out, columns=["kafka_offset", "change_no", "is_add", "name", "total"])
+
+
+def name_changelog_stream(accepted: DataFrame) -> DataFrame:
+    """Stream form of the per-name retract changelog: state holds each name's last total.
+
+    ``accepted`` has ``kafka_offset`` and ``name`` (strictly parsed messages);
+    offsets of one name must arrive in increasing order across micro-batches.
+    """
+    return accepted.select("kafka_offset", "name").groupBy("name").applyInPandasWithState(
+        _changelog_fold, CHANGELOG_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout)

@@ -18,3 +18,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+def test_hot_items_from_headerless_csv(spark, sf001, tmp_path):
+    from rivulet.operators.sinks import write_delimited
+    from rivulet.sources.tables import read_table
+    from tests.support import spark_rows
+    write_delimited(read_table(spark, sf001, "user_behavior"), str(tmp_path / "clicks"), sep=",")
+    got = shop.hot_items_top3_from_csv(spark, str(tmp_path / "clicks"))
+    assert spark_rows(got) == spark_rows(shop.hot_items_top3(spark, sf001))

@@ -62,3 +62,16 @@ def test_late_session_stream_one_row_per_batch(spark):
     still_open = {(r.key, r.joined) for r in open_sessions(spark, f"{work}/ck").collect()}
     assert emitted | still_open == {("a", "1-2"), ("a", "3"), ("b", "5-6"), ("a", "4"), ("z", "")}
     assert [r.tagged for r in res.where("kind = 'rejected'").collect()] == ["rejected_7"]
+
+
+def test_changelog_stream_equals_batch(spark):
+    from rivulet.plans import logs
+    from rivulet.streaming.stateful import name_changelog_stream
+    folder = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="changelog-", dir="/tmp")
+    messages = read_table(spark, folder, "log_messages")
+    _write_parts(messages, f"{work}/src", "log_messages", "kafka_offset", 3)
+    accepted, _ = logs.strict_split_of(table_stream(spark, f"{work}/src", "log_messages", 1))
+    _run_to_memory(name_changelog_stream(accepted), "changelog_out", f"{work}/ck")
+    got = spark_rows(spark.table("changelog_out"))
+    assert got == spark_rows(logs.log_name_count_changelog(spark, folder))
