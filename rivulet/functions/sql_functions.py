@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf, udtf
 
+from rivulet.session import ship_library
+
 
 def _split_keep_inner(text: str, sep: str) -> list[str]:
     parts = text.split(sep)
@@ -72,6 +74,7 @@ def offset_adder(spark: SparkSession, conf_key: str = "rivulet.add.offset", defa
 
 
 def register_sql_functions(spark: SparkSession) -> None:
+    ship_library(spark)
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION add_ints(a INT, b INT) RETURNS INT RETURN a + b")
     spark.udtf.register("split_words", udtf(SplitWords, returnType="word: string, length: int"))
     spark.udf.register("sum_avg", pandas_udf(sum_avg, "long"))

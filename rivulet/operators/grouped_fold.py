@@ -17,6 +17,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from rivulet.session import ship_library
+
 
 def _tail_group_mask(pdf: pd.DataFrame, group_cols: Sequence[str]) -> np.ndarray:
     last = pdf.iloc[-1]
@@ -43,6 +45,7 @@ def fold_sorted_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     ``fold`` receives a pandas DataFrame holding one or more complete groups,
     sorted by ``group_cols`` then ``order_cols``, and returns rows of ``schema``.
     """
+    ship_library(df.sparkSession)
     parts = df.repartition(num_partitions, *group_cols) if num_partitions else df.repartition(*group_cols)
     ordered = parts.sortWithinPartitions(*group_cols, *order_cols)
 

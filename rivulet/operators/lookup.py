@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from rivulet.session import ship_library
+
 
 def _run_batch(pdf: pd.DataFrame, key_col: str, lookup: Callable, capacity: int, timeout: float,
                ordered: bool, pool: cf.ThreadPoolExecutor) -> pd.DataFrame:
@@ -74,4 +76,5 @@ def async_lookup(df: DataFrame, key_col: str, lookup: Callable[[object], object]
             for pdf in batches:
                 yield _run_batch(pdf, key_col, lookup, capacity, timeout, ordered, pool)
 
+    ship_library(df.sparkSession)
     return df.mapInPandas(run, schema)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.operators.lateness import session_fold
+from rivulet.session import ship_library
 
 MATCH_SCHEMA = ("stream_id bigint, start_seqs array<bigint>, middle_seq bigint, end_seq bigint, "
                 "events array<struct<id:int,name:string,volume:double>>")
@@ -61,6 +62,7 @@ def _pattern_fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Ite
 def pattern_matches_stream(events: DataFrame) -> DataFrame:
     """Stream form of the pattern: per stream, state holds the previous event, the
     last three starts and the middles still waiting for their end, nothing else."""
+    ship_library(events.sparkSession)
     cols = events.select("stream_id", "event_seq", "id", "name", "is_sub", "volume")
     return cols.groupBy("stream_id").applyInPandasWithState(
         _pattern_fold, MATCH_SCHEMA, "state string", "append", GroupStateTimeout.NoTimeout)
@@ -79,6 +81,7 @@ def late_sessions_stream(rows: DataFrame, gap: int, delay_ms: int, lateness: int
     is emitted (``kind = 'session'``) once the watermark closes it for good.
     With one row per micro-batch this is exactly the row-by-row rule.
     """
+    ship_library(rows.sparkSession)
     staged = (rows.withColumn("_event_time", F.timestamp_millis("ts"))
                   .withWatermark("_event_time", f"{delay_ms} milliseconds")
                   .select("arrival_seq", "key", "value", "ts", "_event_time"))
@@ -170,5 +173,6 @@ def name_changelog_stream(accepted: DataFrame) -> DataFrame:
     ``accepted`` has ``kafka_offset`` and ``name`` (strictly parsed messages);
     offsets of one name must arrive in increasing order across micro-batches.
     """
+    ship_library(accepted.sparkSession)
     return accepted.select("kafka_offset", "name").groupBy("name").applyInPandasWithState(
         _changelog_fold, CHANGELOG_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout)
