@@ -176,3 +176,49 @@ def name_changelog_stream(accepted: DataFrame) -> DataFrame:
     ship_library(accepted.sparkSession)
     return accepted.select("kafka_offset", "name").groupBy("name").applyInPandasWithState(
         _changelog_fold, CHANGELOG_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout)
+
+
+TTL_SCHEMA = ("line_id bigint, pos int, key string, value int, running_min int, count bigint, "
+              "running_sum bigint")
+
+
+def _ttl_fold(ttl: int):
+    def fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (k,) = key
+        if state.exists:
+            mn, min_write, cnt, sm, last = state.get
+        else:
+            mn = min_write = cnt = sm = last = None
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["line_id", "pos"], kind="stable")
+        out = []
+        for r in pdf.itertuples(index=False):
+            clock, v = int(r.clock), int(r.value)
+            # Minimum: expires ttl after its last write; only new minima write.
+            if mn is not None and clock - min_write >= ttl:
+                mn = None
+            if mn is None or v < mn:
+                mn, min_write = v, clock
+            # Count and map sum: every pair writes, so both expire after a pause of ttl.
+            if last is None or clock - last >= ttl:
+                cnt, sm = 0, 0
+            cnt, sm, last = cnt + 1, sm + v, clock
+            out.append((int(r.line_id), int(r.pos), k, v, mn, cnt, sm))
+        state.update((mn, min_write, cnt, sm, last))
+        yield pd.DataFrame(out, columns=["line_id", "pos", "key", "value", "running_min", "count",
+                                         "running_sum"])
+
+    return fold
+
+
+def ttl_state_stream(pairs: DataFrame, ttl_micros: int = 10_000_000) -> DataFrame:
+    """Stream form of the per-key state with a time to live, on the arrival clock.
+
+    Keyed value state holds the running minimum (expiring ``ttl`` after its last
+    write), and the running count and map-entry sum (expiring after a pause of
+    ``ttl``). ``pairs`` has line_id, pos, key, value and ``clock`` (arrival time
+    in microseconds); each key's pairs must arrive in order across micro-batches.
+    """
+    ship_library(pairs.sparkSession)
+    return pairs.select("line_id", "pos", "key", "value", "clock").groupBy("key").applyInPandasWithState(
+        _ttl_fold(ttl_micros), TTL_SCHEMA,
+        "mn int, min_write long, cnt long, sm long, last long", "append", GroupStateTimeout.NoTimeout)

@@ -75,3 +75,21 @@ def test_changelog_stream_equals_batch(spark):
     _run_to_memory(name_changelog_stream(accepted), "changelog_out", f"{work}/ck")
     got = spark_rows(spark.table("changelog_out"))
     assert got == spark_rows(logs.log_name_count_changelog(spark, folder))
+
+
+def test_ttl_state_stream_equals_batch(spark):
+    from rivulet.plans import keyed
+    folder = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="ttl-", dir="/tmp")
+    lines = read_table(spark, folder, "keyed_lines")
+    _write_parts(lines, f"{work}/src", "keyed_lines", "line_id", 3)
+    from rivulet.streaming.stateful import ttl_state_stream
+    pairs = keyed.pairs_of(table_stream(spark, f"{work}/src", "keyed_lines", 1))
+    _run_to_memory(ttl_state_stream(pairs), "ttl_out", f"{work}/ck")
+    out = spark.table("ttl_out")
+    assert spark_rows(out.select("line_id", "pos", "key", "value", "running_min")) == spark_rows(
+        keyed.keyed_running_min_ttl(spark, folder))
+    assert spark_rows(out.select("line_id", "pos", "key", "count")) == spark_rows(
+        keyed.keyed_running_count_ttl(spark, folder))
+    assert spark_rows(out.select("line_id", "pos", "key", "running_sum")) == spark_rows(
+        keyed.keyed_map_sum_ttl(spark, folder))
