@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.functions.json import variant_of, string_field
+from rivulet.functions.json import string_field, variant_of
 from rivulet.functions.text import keyed_pairs
+from rivulet.functions.time import utc_date
 from rivulet.operators.ranking import top_n_per_group
 from rivulet.operators.sinks import KeyedUpsertStore, stream_to_delimited
+from rivulet.operators.traces import trace_link_counts
 from rivulet.plans.shop import SLIDE_MS, TOP_N, WINDOW_MS, views
 from rivulet.plans.traces import decode_span_messages, distinct_spans_of, to_span_frame
-from rivulet.operators.traces import trace_link_counts
-from rivulet.functions.time import utc_date
 from rivulet.session import checkpoint_dir
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rivulet.operators.lateness import session_fold
 from rivulet.session import ship_library
 
 MATCH_SCHEMA = ("stream_id bigint, start_seqs array<bigint>, middle_seq bigint, end_seq bigint, "
@@ -144,9 +143,6 @@ def _join(values: list) -> str:
     return "-".join(str(v) for _, v in sorted(values, key=lambda x: x[0]) if v is not None)
 
 
-# The batch fold is re-exported for callers that replay a stored stream.
-batch_session_fold = session_fold
-
 
 CHANGELOG_SCHEMA = "kafka_offset bigint, change_no int, is_add boolean, name string, total bigint"
 

@@ -1,5 +1,4 @@
 import pandas as pd
-from pyspark.sql import functions as F
 
 from rivulet.operators.lateness import late_sessions
 from rivulet.plans import sessions
