@@ -45,14 +45,17 @@ def region_session_counts_of(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Da
 
 
 def region_tumble_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accesses per region in 2-minute tumbling windows."""
     return region_tumble_counts_of(read_table(spark, sf_dir, "access_log"))
 
 
 def region_hop_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accesses per region in 5-minute windows sliding every 2 minutes."""
     return region_hop_counts_of(read_table(spark, sf_dir, "access_log"))
 
 
 def region_session_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accesses per region in sessions closed by 2 minutes without access."""
     return region_session_counts_of(read_table(spark, sf_dir, "access_log"))
 
 
@@ -71,6 +74,7 @@ def region_daily_counts_of(log: DataFrame, clock: Column | None = None) -> DataF
 
 
 def region_proctime_daily_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accesses per region per processing-time day, stamped as rows are read."""
     return region_daily_counts_of(read_table(spark, sf_dir, "access_log"))
 
 

@@ -69,6 +69,7 @@ def snapshot_of(accounts: DataFrame, account_ids: Iterable[int] | None = None) -
 
 
 def capital_account_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Seven columns of every account, identifiers trimmed of spaces."""
     return snapshot_of(read_table(spark, sf_dir, "capital_accounts"))
 
 
@@ -100,6 +101,7 @@ def balance_rolling_of(accounts: DataFrame) -> DataFrame:
 
 
 def capital_balance_rolling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Adjusted balances passing the divisibility check with the previous one."""
     return balance_rolling_of(read_table(spark, sf_dir, "capital_accounts"))
 
 

@@ -43,6 +43,7 @@ def _pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keyed_pairs_exploded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One typed row per well-formed key-value pair of every line."""
     return _pairs(spark, sf_dir).select("line_id", "pos", "key", "value")
 
 
@@ -75,14 +76,17 @@ def rolling_max_by_of(pairs: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
 
 
 def keyed_rolling_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running sum of each key's values after every pair."""
     return rolling_sum_of(_pairs(spark, sf_dir))
 
 
 def keyed_rolling_max(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running maximum of each key's values after every pair."""
     return rolling_max_of(_pairs(spark, sf_dir))
 
 
 def keyed_rolling_max_by(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """After every pair, the key's earliest pair holding the running maximum."""
     return rolling_max_by_of(_pairs(spark, sf_dir))
 
 
@@ -102,16 +106,19 @@ def count_windows_of(pairs: DataFrame, size: int, block_lines: int = BLOCK_LINES
 
 
 def keyed_count_window_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum of every three consecutive values of a key; a short tail never fires."""
     w = count_windows_of(_pairs(spark, sf_dir), 3)
     return w.select("key", "window_no", F.col("sum_v").alias("total"))
 
 
 def keyed_pair_window_avg(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Average of every two consecutive values of a key, as a double."""
     w = count_windows_of(_pairs(spark, sf_dir), 2)
     return w.select("key", "window_no", (F.col("sum_v") / F.col("cnt")).cast("double").alias("avg"))
 
 
 def keyed_pair_window_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Max, min, sum, count and integer average of every two values of a key."""
     w = count_windows_of(_pairs(spark, sf_dir), 2)
     return w.select("key", "window_no", "max_v", "min_v", "sum_v", "cnt",
                     F.expr("sum_v div cnt").alias("avg_v"))
@@ -126,6 +133,7 @@ def sliding_count_sums_of(pairs: DataFrame, size: int = 10,
 
 
 def keyed_sliding_count_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """After every pair, the sum of the key's last ten values."""
     return sliding_count_sums_of(_pairs(spark, sf_dir))
 
 
@@ -177,6 +185,7 @@ def running_min_ttl_of(pairs: DataFrame, ttl: int = TTL_MICROS,
 
 
 def keyed_running_min_ttl(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running minimum per key whose state expires 10 s after its last write."""
     return running_min_ttl_of(_pairs(spark, sf_dir))
 
 
@@ -188,18 +197,21 @@ def _window_out(df: DataFrame, size: int) -> DataFrame:
 
 
 def keyed_proctime_tumble_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum per key in 2-second tumbling windows of the recorded arrival time."""
     w = tumbling_aggregate(_pairs(spark, sf_dir), ["key"], "clock", 2_000_000,
                            [Agg("total", F.col("value").cast("long"), "sum")])
     return _window_out(w, 2_000_000)
 
 
 def keyed_proctime_slide_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum per key in 3-second windows sliding by 2 seconds of arrival time."""
     w = sliding_aggregate(_pairs(spark, sf_dir), ["key"], "clock", 3_000_000, 2_000_000,
                           [Agg("total", F.col("value").cast("long"), "sum")])
     return _window_out(w, 3_000_000)
 
 
 def keyed_proctime_session_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum per key in arrival-time sessions closed by 2 seconds without pairs."""
     s = gap_sessions(_pairs(spark, sf_dir), ["key"], "clock", 2_000_000,
                      [Agg("total", F.col("value").cast("long"), "sum")])
     return s.select("key", F.timestamp_micros("session_start").alias("win_start"),
@@ -221,10 +233,12 @@ def line_tokens_of(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def line_tokens_lateral(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each line joined with its comma tokens and their lengths."""
     return line_tokens_of(read_table(spark, sf_dir, "keyed_lines").where(F.col("line").isNotNull()))
 
 
 def line_tokens_lateral_left(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like the lateral split, keeping token-less lines once with nulls."""
     return line_tokens_of(read_table(spark, sf_dir, "keyed_lines"), keep_empty=True)
 
 
@@ -244,6 +258,7 @@ def shard_record_count_of(pairs: DataFrame, shards: int = 8,
 
 
 def shard_record_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running count of pairs per worker shard across the keys it handles."""
     return shard_record_count_of(_pairs(spark, sf_dir))
 
 

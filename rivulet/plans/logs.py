@@ -74,6 +74,7 @@ def name_count_changelog_of(accepted: DataFrame, block: int = OFFSET_BLOCK) -> D
 
 
 def log_name_count_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-name running count of strictly parsed messages as a retract changelog."""
     accepted, _ = strict_split_of(_logs(spark, sf_dir))
     return name_count_changelog_of(accepted)
 
@@ -94,6 +95,7 @@ def ingest_by_type_map(logs: DataFrame, fields: dict[str, str]) -> DataFrame:
 
 
 def schema_map_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log objects parsed into the row type built from the configured field map."""
     return ingest_by_type_map(_logs(spark, sf_dir), LOG_FIELD_TYPES)
 
 
@@ -106,6 +108,7 @@ def message_words_of(logs: DataFrame) -> DataFrame:
 
 
 def message_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word frequencies over the message texts of all log objects."""
     return message_words_of(_logs(spark, sf_dir))
 
 
@@ -123,6 +126,7 @@ def ordered_word_counts_of(counts: DataFrame) -> DataFrame:
 
 
 def word_counts_ordered(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word totals numbered by frequency descending, then word."""
     return ordered_word_counts_of(message_word_counts(spark, sf_dir))
 
 

@@ -75,6 +75,7 @@ def pattern_matches_of(events: DataFrame, block: int = BLOCK_EVENTS) -> DataFram
 
 
 def pattern_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Matches of start events, a large sub-event right after, then 'wah'."""
     return pattern_matches_of(read_table(spark, sf_dir, "pattern_events"))
 
 

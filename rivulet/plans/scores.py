@@ -45,11 +45,13 @@ def parse_score_lines_of(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def score_lines_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed player statistics from the lines that parse (nine fields)."""
     parsed, _ = parse_score_lines_of(read_table(spark, sf_dir, "score_lines"))
     return parsed
 
 
 def score_lines_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Player statistic lines that do not parse, with their line number."""
     _, quarantined = parse_score_lines_of(read_table(spark, sf_dir, "score_lines"))
     return quarantined
 

@@ -41,6 +41,7 @@ def extract_of(parsed: DataFrame) -> DataFrame:
 
 
 def search_response_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Search time, code, result id, first item's name and second item's id."""
     parsed, _ = parse_responses_of(read_table(spark, sf_dir, "search_responses"))
     return extract_of(parsed)
 
@@ -56,6 +57,7 @@ def items_of(parsed: DataFrame) -> DataFrame:
 
 
 def search_items_flat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per returned item of every search response, with its position."""
     parsed, _ = parse_responses_of(read_table(spark, sf_dir, "search_responses"))
     return items_of(parsed)
 

@@ -75,6 +75,7 @@ def hot_items_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def item_window_view_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """View count of every item in every 60/5-minute sliding window, by window end."""
     return item_window_view_counts_of(read_table(spark, sf_dir, "user_behavior"))
 
 
@@ -128,6 +129,7 @@ def same_second_view_buy_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def distinct_user_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct (user, item) pairs among clicks with a known user."""
     clicks = read_table(spark, sf_dir, "user_behavior")
     return clicks.where(F.col("user_id").isNotNull()).select("user_id", "item_id").distinct()
 

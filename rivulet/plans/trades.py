@@ -29,12 +29,14 @@ def _cnt_sum(name: str = "sum_cnt") -> Agg:
 
 
 def trade_category_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Total trade count and number of trades per category (as written)."""
     t = _trades(spark, sf_dir).where(F.col("catg").isNotNull())
     return t.groupBy("catg").agg(F.sum(F.col("cnt").cast("long")).alias("total_cnt"),
                                  F.count(F.lit(1)).alias("n_rows"))
 
 
 def trade_global_aggregates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whole-table fold: sum of counts, lowest price, largest count, row count."""
     return _trades(spark, sf_dir).agg(
         F.sum(F.col("cnt").cast("long")).alias("sum_cnt"), F.min("price").alias("min_price"),
         F.max("cnt").alias("max_cnt"), F.count(F.lit(1)).alias("n_rows"))
@@ -73,6 +75,7 @@ def trade_weighted_avg(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trade_tumble_avg_cnt(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Integer average count per category in 1-second tumbling windows."""
     w = tumbling_aggregate(_trades(spark, sf_dir), ["catg"], "ts", 1000,
                            [_cnt_sum("_s"), Agg("_c", F.col("cnt").isNotNull().cast("long"), "sum")])
     return w.select("catg", F.timestamp_millis(F.col("win_start") + 1000).alias("win_end"),
@@ -80,12 +83,14 @@ def trade_tumble_avg_cnt(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trade_slide_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum of counts per category in 2-second windows sliding by 1 second."""
     w = sliding_aggregate(_trades(spark, sf_dir), ["catg"], "ts", 2000, 1000, [_cnt_sum("total_cnt")])
     return w.select("catg", F.timestamp_millis(F.col("win_start") + 2000).alias("win_end"),
                     "total_cnt")
 
 
 def trade_session_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum of counts per category in sessions closed by 2 seconds without trades."""
     s = gap_sessions(_trades(spark, sf_dir), ["catg"], "ts", 2000, [_cnt_sum("total_cnt")])
     return s.select("catg", F.timestamp_millis("session_end").alias("win_end"), "total_cnt")
 
@@ -95,24 +100,28 @@ def _block():
 
 
 def trade_running_sum_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running sum of counts per category in (ts, trade_id) order, one per row."""
     t = _trades(spark, sf_dir).select("trade_id", "catg", "ts", "cnt")
     r = keyed_prefix(t, ["catg"], [F.col("ts"), F.col("trade_id")], _block(), [_cnt_sum()])
     return r.select("trade_id", "catg", "ts", "cnt", "sum_cnt")
 
 
 def trade_running_sum_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum of counts per category up to each timestamp; equal timestamps share it."""
     t = _trades(spark, sf_dir).select("trade_id", "catg", "ts", "cnt")
     r = keyed_prefix(t, ["catg"], [F.col("ts")], _block(), [_cnt_sum()], frame="range")
     return r.select("trade_id", "catg", "ts", "cnt", "sum_cnt")
 
 
 def trade_sum_last3(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum of counts over each trade and the two before it in its category."""
     t = _trades(spark, sf_dir).select("trade_id", "catg", "ts", "cnt")
     r = keyed_rows_frame(t, ["catg"], [F.col("ts"), F.col("trade_id")], _block(), 2, [_cnt_sum()])
     return r.select("trade_id", "catg", "ts", "cnt", "sum_cnt")
 
 
 def trade_sum_10s_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum of counts per category over the 10 seconds up to each trade, inclusive."""
     t = _trades(spark, sf_dir).select("trade_id", "catg", "ts", "cnt")
     r = keyed_range_frame(t, ["catg"], "ts", 10_000, [_cnt_sum()], bucket=BLOCK_MS)
     return r.select("trade_id", "catg", "ts", "cnt", "sum_cnt")
