@@ -20,7 +20,7 @@ from rivulet.functions.json import string_field, variant_of
 from rivulet.functions.text import keyed_pairs
 from rivulet.functions.time import utc_date
 from rivulet.operators.ranking import top_n_per_group
-from rivulet.operators.sinks import KeyedUpsertStore, stream_to_delimited
+from rivulet.operators.sinks import KeyedUpsertStore, stream_to_delimited, write_delimited
 from rivulet.operators.traces import trace_link_counts
 from rivulet.plans.shop import SLIDE_MS, TOP_N, WINDOW_MS, views
 from rivulet.plans.traces import decode_span_messages, distinct_spans_of, to_span_frame
@@ -305,3 +305,44 @@ def start_extrema_rows(trades: DataFrame, tracker: ExtremaTracker, checkpoint: s
                        trigger: dict | None = None) -> StreamingQuery:
     writer = trades.writeStream.foreachBatch(tracker.process).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
+
+
+# -- region windows and parsed topics into delimited files -------------------------------------------
+
+def region_tumble_counts_stream(log: DataFrame, size: str = "2 minutes",
+                                delay: str = "10 minutes") -> DataFrame:
+    """Accesses per region in tumbling event-time windows, closed by a watermark
+    that trails the latest access time by ``delay`` (bounded disorder).
+
+    Each window is emitted once, when the watermark passes its end; accesses
+    later than the watermark are not counted.
+    """
+    ev = log.withColumn("event_time", F.timestamp_millis("access_time"))
+    counts = (ev.withWatermark("event_time", delay)
+                .groupBy(F.window("event_time", size), "region")
+                .agg(F.count("region").alias("pv")))
+    return counts.select("region", F.col("window.start").alias("win_start"),
+                         F.col("window.end").alias("win_end"), "pv")
+
+
+def start_delimited(stream: DataFrame, sink_path: str, checkpoint: str, sep: str = "|",
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream's rows to a delimited file sink (replay-safe through its log)."""
+    return stream_to_delimited(stream, sink_path, checkpoint, sep, trigger)
+
+
+def start_parse_to_delimited(messages: DataFrame, parse, sink_path: str, quarantine_path: str,
+                             checkpoint: str, sep: str = "|", trigger: dict | None = None) -> StreamingQuery:
+    """Parse topic messages per micro-batch: good rows to a delimited sink, bad
+    messages (offset and raw value) to a quarantine folder.
+
+    ``parse(batch) -> (rows, quarantined)``. Each batch writes under its id, so a
+    replayed batch replaces its own output.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows, bad = parse(batch)
+        write_delimited(rows, f"{sink_path}/batch={batch_id:020d}", sep=sep)
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id:020d}")
+
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()

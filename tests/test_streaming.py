@@ -137,3 +137,70 @@ def test_view_buy_stream_join_equals_batch_on_ordered_clicks(spark):
     v = views(clicks).select("user_id", "ts", F.col("item_id").alias("view_item_id"))
     b = clicks.where("behavior = 'buy'").select("user_id", "ts", F.col("item_id").alias("buy_item_id"))
     assert spark_rows(spark.table("view_buy_out")) == spark_rows(v.join(b, ["user_id", "ts"]))
+
+
+def test_region_tumble_stream_to_csv_equals_batch_for_closed_windows(spark):
+    from rivulet.plans import access
+    folder = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="region-", dir="/tmp")
+    log = read_table(spark, folder, "access_log")
+    # Late rows are at most 10 minutes late, so a 10-minute watermark drops none.
+    _split(log, f"{work}/src", "access_log", "access_time", 1)
+    stream = jobs.region_tumble_counts_stream(table_stream(spark, f"{work}/src", "access_log"))
+    q = jobs.start_delimited(stream, f"{work}/sink", f"{work}/ck")
+    assert q.awaitTermination(600)
+    got = read_delimited(spark, f"{work}/sink", "region string, win_start timestamp, win_end timestamp, pv bigint")
+    last = log.agg(F.max("access_time")).first()[0]
+    closed = access.region_tumble_counts(spark, folder).where(
+        F.col("win_end") <= F.timestamp_millis(F.lit(last - 10 * 60_000)))
+    assert spark_rows(got) == spark_rows(closed)
+
+
+def test_search_extract_stream_writes_rows_and_quarantine(spark):
+    from rivulet.plans import search
+    folder = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="search-", dir="/tmp")
+    responses = read_table(spark, folder, "search_responses")
+    _split(responses, f"{work}/src", "search_responses", "kafka_offset", 2)
+
+    def parse(batch):
+        parsed, bad = search.parse_responses_of(batch)
+        return search.extract_of(parsed), bad
+
+    q = jobs.start_parse_to_delimited(table_stream(spark, f"{work}/src", "search_responses", 1), parse,
+                                      f"{work}/sink", f"{work}/quarantine", f"{work}/ck")
+    assert q.awaitTermination(600)
+    got = read_delimited(spark, f"{work}/sink", "kafka_offset bigint, search_time bigint, code int, "
+                                                "result_id int, item_1_name string, item_2_id int").drop("batch")
+    assert spark_rows(got) == spark_rows(search.search_response_extract(spark, folder))
+    bad = spark.read.parquet(f"{work}/quarantine").drop("batch")
+    assert spark_rows(bad) == spark_rows(search.search_response_quarantine(spark, folder))
+
+
+def test_name_count_upsert_stream_survives_restart(spark):
+    from rivulet.plans import logs
+    folder = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="names-", dir="/tmp")
+    messages = read_table(spark, folder, "log_messages")
+    _split(messages, f"{work}/all", "log_messages", "kafka_offset", 2)
+    os.makedirs(f"{work}/src")
+    store = KeyedUpsertStore(f"{work}/store", ["name"])
+    for i in range(2):
+        shutil.copy(f"{work}/all/log_messages-{i}.parquet", f"{work}/src/log_messages-{i}.parquet")
+        q = jobs.start_upsert(jobs.name_counts_stream(table_stream(spark, f"{work}/src", "log_messages", 1)),
+                              store, f"{work}/ck")
+        assert q.awaitTermination(600)
+    assert spark_rows(store.read(spark)) == spark_rows(logs.name_count_upsert(spark, folder))
+
+
+def test_word_counts_file_is_in_position_order(spark, tmp_path):
+    from rivulet.operators.sinks import write_delimited as write
+    from rivulet.plans import logs
+    folder = sf_dir("sf0.001")
+    words = logs.word_counts_ordered(spark, folder)
+    write(words, str(tmp_path / "words"), order=["position"])
+    lines = []
+    for part in sorted(glob.glob(str(tmp_path / "words" / "part-*"))):
+        lines += open(part, encoding="utf-8").read().splitlines()
+    positions = [int(line.split("|")[0]) for line in lines]
+    assert positions == sorted(positions) == list(range(1, len(positions) + 1))
