@@ -55,12 +55,22 @@ def stream_to_delimited(stream: DataFrame, path: str, checkpoint: str, sep: str
 
 
 class KeyedUpsertStore:
-    """Last-write-wins documents keyed by ``key_cols``, optionally partitioned."""
+    """Last-write-wins documents keyed by ``key_cols``, optionally partitioned.
 
-    def __init__(self, path: str, key_cols: Sequence[str], partition_cols: Sequence[str] = ()):
+    ``compact(write_id)`` stores the current documents as a snapshot covering
+    all writes up to ``write_id``; readers then combine the latest snapshot with
+    the writes after it, so reading stays proportional to the live documents
+    plus recent writes rather than to the whole history. With ``deletes_col``
+    a latest document whose flag is false removes its key.
+    """
+
+    def __init__(self, path: str, key_cols: Sequence[str], partition_cols: Sequence[str] = (),
+                 deletes_col: str | None = None):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshots"
         self.key_cols = list(key_cols)
         self.partition_cols = list(partition_cols)
+        self.deletes_col = deletes_col
 
     def _target(self, write_id: int) -> str:
         return f"{self.path}/write_id={int(write_id):020d}"
@@ -71,7 +81,9 @@ class KeyedUpsertStore:
 
     def upsert(self, df: DataFrame, write_id: int) -> None:
         """Write the documents of one batch; repeating ``write_id`` replaces it."""
-        target = self._target(write_id)
+        self._write(df, self._target(write_id))
+
+    def _write(self, df: DataFrame, target: str) -> None:
         (df.write.mode("overwrite").partitionBy(*self.partition_cols).parquet(target)
          if self.partition_cols else df.write.mode("overwrite").parquet(target))
 
@@ -83,13 +95,29 @@ class KeyedUpsertStore:
 
         return write
 
-    def read(self, spark: SparkSession, deletes_col: str | None = None) -> DataFrame:
-        """Current documents: the latest write of every key.
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.snapshots)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return None
+        ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
+               if st.getPath().getName().startswith("upto=")
+               and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+        return max(ids) if ids else None
 
-        With ``deletes_col`` a latest document whose flag is false removes the key,
-        so changelog rows with an ``is_add`` flag can be written directly.
-        """
+    def read(self, spark: SparkSession, deletes_col: str | None = None) -> DataFrame:
+        """Current documents: the latest write of every key."""
+        deletes_col = deletes_col or self.deletes_col
+        upto = self._latest_snapshot(spark)
         raw = spark.read.option("basePath", self.path).parquet(self.path)
+        if upto is not None:
+            snap = spark.read.parquet(f"{self.snapshots}/upto={upto:020d}").withColumn(
+                "write_id", F.lit(upto).cast(raw.schema["write_id"].dataType))
+            if deletes_col:
+                snap = snap.withColumn(deletes_col, F.lit(True))
+            raw = raw.where(F.col("write_id") > upto).unionByName(snap)
         keys = [*self.partition_cols, *self.key_cols]
         latest = Window.partitionBy(*keys).orderBy(F.col("write_id").desc())
         current = (raw.withColumn("_rn", F.row_number().over(latest))
@@ -97,3 +125,8 @@ class KeyedUpsertStore:
         if deletes_col:
             current = current.where(F.col(deletes_col)).drop(deletes_col)
         return current
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Snapshot the current documents as of ``upto`` (all writes up to it)."""
+        current = self.read(spark).where(F.lit(True))
+        self._write(current, f"{self.snapshots}/upto={int(upto):020d}")

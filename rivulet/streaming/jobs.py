@@ -154,11 +154,12 @@ class TraceRelinker:
     per batch id, so replaying a batch changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 10):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
         self.trace_links = KeyedUpsertStore(f"{self.root}/trace_links", ["trace_id"])
-        self.daily = KeyedUpsertStore(f"{self.root}/daily_links", ["id"], ["day"])
+        self.daily = KeyedUpsertStore(f"{self.root}/daily_links", ["id"], ["day"], deletes_col="live")
 
     def _spans(self) -> DataFrame:
         return self.spark.read.option("basePath", f"{self.root}/spans").parquet(f"{self.root}/spans")
@@ -198,6 +199,10 @@ class TraceRelinker:
                           .join(fresh.select("day", "id"), ["day", "id"], "left_anti"))
             fresh = fresh.unionByName(before.withColumn("live", F.lit(False)))
         self.daily.upsert(fresh, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            # Bounded reads for later batches: snapshot both stores.
+            self.trace_links.compact(self.spark, batch_id)
+            self.daily.compact(self.spark, batch_id)
 
     def _has_daily(self) -> bool:
         jvm = self.spark.sparkContext._jvm

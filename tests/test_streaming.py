@@ -204,3 +204,28 @@ def test_word_counts_file_is_in_position_order(spark, tmp_path):
         lines += open(part, encoding="utf-8").read().splitlines()
     positions = [int(line.split("|")[0]) for line in lines]
     assert positions == sorted(positions) == list(range(1, len(positions) + 1))
+
+
+def test_upsert_store_compaction_keeps_current_documents(spark, tmp_path):
+    store = KeyedUpsertStore(str(tmp_path / "docs"), ["k"], deletes_col="live")
+    schema = "k string, v bigint, live boolean"
+    store.upsert(spark.createDataFrame([("a", 1, True), ("b", 1, True)], schema), 0)
+    store.upsert(spark.createDataFrame([("a", 2, True), ("c", 1, True)], schema), 1)
+    store.compact(spark, 1)
+    store.upsert(spark.createDataFrame([("b", 0, False), ("c", 5, True)], schema), 2)
+    got = sorted((r.k, r.v) for r in store.read(spark).collect())
+    assert got == [("a", 2), ("c", 5)]
+    store.upsert(spark.createDataFrame([("b", 0, False), ("c", 5, True)], schema), 2)
+    store.compact(spark, 2)
+    assert sorted((r.k, r.v) for r in store.read(spark).collect()) == got
+
+
+def test_trace_relink_with_compaction_equals_batch(spark):
+    folder = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="relink-compact-", dir="/tmp")
+    messages = read_table(spark, folder, "span_messages")
+    _split(messages, f"{work}/src", "span_messages", "kafka_offset", 5)
+    relinker = jobs.TraceRelinker(spark, f"{work}/state", compact_every=2)
+    q = jobs.start_trace_relink(table_stream(spark, f"{work}/src", "span_messages", 1), relinker, f"{work}/ck")
+    assert q.awaitTermination(600)
+    assert spark_rows(relinker.result()) == spark_rows(traces.trace_dependency_links_of(messages))
