@@ -14,7 +14,7 @@ def _rows(spark, rows):
         "arrival_seq bigint, key string, value string, ts bigint")
 
 
-def test_reference_sequence(spark):
+def test_known_sequence(spark):
     # One row per step: a1, a2, a3, a4, b5, b6, then a row far too late.
     rows = [("a", "1", 50000), ("a", "2", 54000), ("a", "3", 79900), ("a", "4", 115000),
             ("b", "5", 100000), ("b", "6", 108000), ("c", "7", 1000)]

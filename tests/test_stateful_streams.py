@@ -43,7 +43,7 @@ def test_pattern_stream_equals_batch(spark):
 
 
 def test_late_session_stream_one_row_per_batch(spark):
-    # The reference order of arrivals, one row per micro-batch, then a sentinel far in the future.
+    # A known order of arrivals, one row per micro-batch, then a sentinel far in the future.
     base = 1_000_000_000_000
     rows = [("a", "1", 50000), ("a", "2", 54000), ("a", "3", 79900), ("a", "4", 115000),
             ("b", "5", 100000), ("b", "6", 108000), ("c", "7", 1000), ("z", None, 10_000_000)]
