@@ -3,7 +3,10 @@
 Lines are exploded into pairs ``(line_id, pos, key, value)``; pair order is
 ``(line_id, pos)``. A few keys are hot, so every ordered job runs block-wise:
 blocks are ranges of line ids (``BLOCK_LINES`` per block), scanned locally and
-stitched with a small per-block carry (``rivulet.operators.ordered``).
+stitched with a small per-block carry (``rivulet.operators.ordered``). The carry
+has one row per key and block a key occurs in, so blocks are wide (about a
+million lines): a hot key still splits into many tasks while rare keys add
+about one carry row each.
 Processing time is the line's recorded ``arrival_time`` so replays agree.
 """
 
@@ -19,7 +22,7 @@ from rivulet.operators.state_folds import fold_running_min_ttl
 from rivulet.operators.windows import Agg, gap_sessions, sliding_aggregate, tumbling_aggregate
 from rivulet.sources.tables import read_table
 
-BLOCK_LINES = 1 << 16
+BLOCK_LINES = 1 << 20
 TTL_MICROS = 10_000_000
 
 
