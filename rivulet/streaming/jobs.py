@@ -154,10 +154,11 @@ class TraceRelinker:
     per batch id, so replaying a batch changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 10):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 10, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.compact_every = compact_every
+        self.buckets = buckets
         self.trace_links = KeyedUpsertStore(f"{self.root}/trace_links", ["trace_id"])
         self.daily = KeyedUpsertStore(f"{self.root}/daily_links", ["id"], ["day"], deletes_col="live")
 
@@ -167,11 +168,20 @@ class TraceRelinker:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spans, quarantined = decode_span_messages(batch)
         quarantined.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id:020d}")
-        spans.write.mode("overwrite").parquet(f"{self.root}/spans/batch={batch_id:020d}")
+        # The span store is laid out by trace bucket, so a batch that touches few
+        # traces reads only their buckets.
+        (spans.withColumn("bucket", F.pmod(F.xxhash64("trace_id"), F.lit(self.buckets)).cast("int"))
+              .write.mode("overwrite").partitionBy("bucket")
+              .parquet(f"{self.root}/spans/batch={batch_id:020d}"))
+        if not self._has_buckets(f"{self.root}/spans/batch={batch_id:020d}"):
+            return  # nothing decodable in this batch
         # Later steps read the decoded batch back instead of decoding it again.
         written = self.spark.read.parquet(f"{self.root}/spans/batch={batch_id:020d}")
         touched = written.select("trace_id").distinct()
-        all_spans = self._spans().where(F.col("batch") <= batch_id).drop("batch")
+        # At most ``buckets`` small integers reach the driver.
+        hit = [r.bucket for r in written.select("bucket").distinct().collect()]
+        all_spans = (self._spans().where((F.col("batch") <= batch_id) & F.col("bucket").isin(hit))
+                         .drop("batch", "bucket"))
         mine = all_spans.join(touched, "trace_id", "left_semi")
         days = mine.groupBy("trace_id").agg(utc_date(F.min("received_at")).alias("day"))
         links = trace_link_counts(to_span_frame(distinct_spans_of(mine)))
@@ -204,6 +214,14 @@ class TraceRelinker:
             self.trace_links.compact(self.spark, batch_id)
             self.daily.compact(self.spark, batch_id)
 
+    def _has_buckets(self, folder: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(conf)
+        return fs.exists(path) and any(st.getPath().getName().startswith("bucket=")
+                                       for st in fs.listStatus(path))
+
     def _has_daily(self) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()

@@ -229,3 +229,13 @@ def test_trace_relink_with_compaction_equals_batch(spark):
     q = jobs.start_trace_relink(table_stream(spark, f"{work}/src", "span_messages", 1), relinker, f"{work}/ck")
     assert q.awaitTermination(600)
     assert spark_rows(relinker.result()) == spark_rows(traces.trace_dependency_links_of(messages))
+
+
+def test_relink_batch_without_valid_messages(spark):
+    work = tempfile.mkdtemp(prefix="relink-empty-", dir="/tmp")
+    # Made-up topic messages that are not span arrays.
+    bad = spark.createDataFrame([(1, 0, None, "not json"), (2, 0, None, "{}")],
+                                "kafka_offset bigint, kafka_partition int, received_at timestamp, value string")
+    relinker = jobs.TraceRelinker(spark, f"{work}/state")
+    relinker.process(bad, 0)
+    assert spark.read.parquet(f"{work}/state/quarantine").count() == 2
