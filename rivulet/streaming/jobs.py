@@ -154,7 +154,7 @@ class TraceRelinker:
     per batch id, so replaying a batch changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 10, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 10, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.compact_every = compact_every
@@ -171,7 +171,7 @@ class TraceRelinker:
         # The span store is laid out by trace bucket, so a batch that touches few
         # traces reads only their buckets.
         (spans.withColumn("bucket", F.pmod(F.xxhash64("trace_id"), F.lit(self.buckets)).cast("int"))
-              .write.mode("overwrite").partitionBy("bucket")
+              .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
               .parquet(f"{self.root}/spans/batch={batch_id:020d}"))
         if not self._has_buckets(f"{self.root}/spans/batch={batch_id:020d}"):
             return  # nothing decodable in this batch
