@@ -78,8 +78,10 @@ def sliding_aggregate(df: DataFrame, keys: Sequence[str], time_col: str, size: i
     # Window starts s (multiples of slide) with s <= pane_start < s + size.
     last = floor_to(F.col("_pane"), slide)
     first = floor_to(F.col("_pane") - F.lit(size) + F.lit(slide), slide)
-    expanded = panes.withColumn(
-        "win_start", F.explode(F.sequence(first, last, F.lit(slide).cast(panes.schema["_pane"].dataType))))
+    step = F.lit(slide).cast(panes.schema["_pane"].dataType)
+    # With size < slide a pane may fall between windows: no start qualifies.
+    starts = F.when(first <= last, F.sequence(first, last, step))
+    expanded = panes.withColumn("win_start", F.explode(starts))
     expanded = expanded.where(F.col("win_start") + F.lit(size) > F.col("_pane"))
     return expanded.groupBy(*keys, "win_start").agg(
         *[_MERGE[a.merge](a.name).alias(a.name) for a in aggs])

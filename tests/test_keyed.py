@@ -81,3 +81,18 @@ def test_segmented_min_matches_single_segment_fold():
     want = np.concatenate([running_min_with_ttl(values[groups == g], clock[groups == g], 6)
                            for g in np.unique(groups)])
     assert (got == want).all()
+
+
+def test_fold_carries_groups_across_arrow_batches(spark, sf001, small_block_pairs):
+    # Tiny Arrow batches make most groups span several batches inside a task.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        assert_same(keyed.running_min_ttl_of(small_block_pairs), keyed.KEYED_RUNNING_MIN_TTL_SQL, sf001)
+        from rivulet.plans import sessions
+        from tests.test_sessions import _model
+        got = {(r.key, r.session_start, r.session_end, r.joined)
+               for r in sessions.late_session_concat(spark, sf001).collect()}
+        want, _ = _model(read_table(spark, sf001, "session_events").toPandas())
+        assert got == want
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
