@@ -28,3 +28,39 @@ def test_overlapping_matches(spark):
     out = patterns.pattern_matches_of(_events(spark, rows), block=3).collect()
     got = sorted((tuple(r.start_seqs), r.middle_seq, r.end_seq) for r in out)
     assert got == [((1, 3, 4), 5, 6), ((3, 4), 5, 6), ((4,), 5, 6)]
+
+
+def _brute_force(rows):
+    """All matches by direct search over one stream in order."""
+    out = set()
+    for m, (mid, name, sub, vol) in enumerate(rows):
+        if not (sub and vol is not None and vol > 10) or m == 0:
+            continue
+        p = m - 1
+        if rows[p][0] is None or rows[p][0] <= 2:
+            continue
+        ends = [e for e in range(m + 1, len(rows)) if rows[e][1] == "wah"]
+        if not ends:
+            continue
+        starts = [s for s in range(0, p + 1) if rows[s][0] is not None and rows[s][0] > 2]
+        for n in range(1, 4):
+            if len(starts) >= n:
+                out.add((tuple(s + 1 for s in starts[-n:]), m + 1, ends[0] + 1))
+    return out
+
+
+def test_random_streams_match_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    event = st.tuples(st.one_of(st.none(), st.integers(1, 6)), st.sampled_from(["wah", "foo", None]),
+                      st.booleans(), st.one_of(st.none(), st.sampled_from([5.0, 11.0, 20.0])))
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows=st.lists(event, min_size=1, max_size=25), block=st.integers(1, 8))
+    def check(rows, block):
+        out = patterns.pattern_matches_of(_events(spark, rows), block=block).collect()
+        got = {(tuple(r.start_seqs), r.middle_seq, r.end_seq) for r in out}
+        assert got == _brute_force(rows)
+
+    check()

@@ -70,3 +70,12 @@ def test_matches_single_pass_model(spark):
     want, want_rej = _model(pdf)
     assert got_rej == want_rej
     assert got == want
+
+
+def test_every_final_session_was_fired(spark):
+    folder = sf_dir("sf0.01")
+    final = {(r.key, r.session_start, r.session_end, r.joined)
+             for r in sessions.late_session_concat(spark, folder).collect()}
+    fired = {(r.key, r.session_start, r.session_end, r.joined)
+             for r in sessions.late_session_revisions(spark, folder).collect()}
+    assert final <= fired
