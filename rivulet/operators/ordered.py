@@ -75,7 +75,8 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bl
 
     ``exclusive`` aggregates cover only the rows strictly before the current
     one (null for a key's first row), e.g. the previous row's time as a running
-    max. ``block`` must not decrease along ``order`` within a key. With
+    max. ``block`` must be non-null and must not decrease along ``order``
+    within a key (derive it from an order column that is never null). With
     ``frame="range"`` rows that tie on ``order`` share one result, and ``block``
     must be a function of the order value so ties never straddle blocks.
     """
