@@ -2,7 +2,7 @@
 
 Terms that stand in very many documents say little and terms that stand in very
 few are often typing errors, so only those inside a band of document frequency
-count. Each of 16 random subsets of this lexicon gives one hash of the text's
+count. Each of 45 random subsets of this lexicon gives one hash of the text's
 sorted terms in it. Two texts share a hash when they differ in no term of the
 subset, so the share of equal hashes tells how alike they are.
 """
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.common import NON_WORD, documents, hash_set, words
 
-SUBSETS = 16
+# Subsets as (first bit, bits): a term belongs where these bits of its hash are 0.
+# Dense subsets tell small edits of short texts, sparse ones large edits of long texts.
+SUBSETS = [(first, bits) for bits in (4, 6, 8) for first in range(0, 57, 4)]
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
 
 
@@ -35,12 +37,12 @@ def hashes(text: Column, in_band) -> Column:
     terms = F.sort_array(F.array_distinct(F.filter(
         F.transform(words(text, NON_WORD), lambda w: F.xxhash64(w)), in_band)))
 
-    def subset(all_: Column, k: int) -> Column:
-        some = F.filter(all_, lambda h: F.shiftright(h, 4 * k).bitwiseAND(F.lit(15)) == 0)
+    def subset(all_: Column, first: int, bits: int) -> Column:
+        some = F.filter(all_, lambda h: F.shiftright(h, first).bitwiseAND(F.lit((1 << bits) - 1)) == 0)
         return F.transform(F.array(some), lambda s: F.when(F.size(s) > 0, F.xxhash64(s)))[0]
 
     # The one-element arrays bind a value to a name, so that it is computed once.
-    return F.transform(F.array(terms), lambda t: F.array(*[subset(t, k) for k in range(SUBSETS)]))[0]
+    return F.transform(F.array(terms), lambda t: F.array(*[subset(t, *s) for s in SUBSETS]))[0]
 
 
 def fingerprint(text: Column, parts: Column) -> Column:
