@@ -24,7 +24,7 @@ from rivulet.llm.common import documents, saved
 WORD = re.compile(r"[^\W\d_]+")
 START = "▁"  # begins the first piece of a word
 UNKNOWN = 1e-7  # probability of a character outside the vocabulary
-MOST_WORDS = 400_000
+MOST_WORDS = 150_000  # words whose scores a task remembers
 
 
 def vocabulary(model_path: str) -> list[str]:
@@ -93,15 +93,17 @@ class PieceModel:
             at += len(some)
         return scores
 
-    def text_scores(self, words: list[str]) -> np.ndarray:
-        """Log probability of a list of words; scores of words are remembered."""
-        new = list({w for w in words if w not in self.scores})
+    def text_scores(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+        """Log probability of each list of words; scores of words are remembered."""
+        new = set().union(*texts).difference(self.scores)
+        if len(self.scores) + len(new) > MOST_WORDS:
+            self.scores, self.table = {}, self.table[:0]
+            new = set().union(*texts)
         if new:
-            if len(self.scores) + len(new) > MOST_WORDS:
-                self.scores, self.table = {}, self.table[:0]
-                new = list(set(words))
-            self._remember(new)
-        return self.table[np.fromiter(map(self.scores.__getitem__, words), np.int64, len(words))].sum(axis=0)
+            self._remember(sorted(new))
+        for words in texts:
+            rows = np.fromiter(map(self.scores.__getitem__, words), np.int64, len(words))
+            yield self.table[rows].sum(axis=0)
 
     def _remember(self, new: list[str]) -> None:
         used, size = len(self.scores), len(self.scores) + len(new)
@@ -177,6 +179,19 @@ def train(labelled: DataFrame, pieces: list[str], rounds: int = 2,
     return languages, chances
 
 
+def _portions(texts: pd.Series, chars: int = 2_000_000) -> Iterator[list[str | None]]:
+    """Consecutive texts of about so many characters together."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text or "")
+        if size >= chars:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def predict(text: Column, languages: list[str], pieces: list[str], chances: np.ndarray) -> Column:
     """Most likely language of a text and its share of the probability, as ``lang, score``."""
 
@@ -185,14 +200,14 @@ def predict(text: Column, languages: list[str], pieces: list[str], chances: np.n
         model = PieceModel(pieces, chances)
         for texts in batches:
             rows = []
-            for value in texts:
-                words = WORD.findall((value or "").lower())
-                if not words or not languages:
-                    rows.append(("und", 0.0))
-                    continue
-                scores = model.text_scores(words)
-                best = int(scores.argmax())
-                rows.append((languages[best], float(1 / np.exp(scores - scores[best]).sum())))
+            for some in _portions(texts):
+                words = [WORD.findall((t or "").lower()) for t in some]
+                for found, scores in zip(words, model.text_scores(words)):
+                    if not found or not languages:
+                        rows.append(("und", 0.0))
+                        continue
+                    best = int(scores.argmax())
+                    rows.append((languages[best], float(1 / np.exp(scores - scores[best]).sum())))
             yield pd.DataFrame(rows, columns=["lang", "score"])
 
     return language(text)

@@ -10,26 +10,30 @@ between the old ones, and packed again where that saves sequences.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rivulet.llm.common import documents, saved
 
 GROUP_PIECES = 4096
+# How byte-level BPE vocabularies split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LAYOUT = "slot long, bin long, offset long, gap boolean, free int"
 
 
-class CachedEncoder:
-    """Token ids of texts, remembering the ids of words.
+class CachedEncoder(dict):
+    """Token ids of texts by a byte-level BPE vocabulary, remembering the ids of words.
 
     The vocabulary splits texts before a single space between two other characters
     and never merges across, so such parts can be encoded one by one. Texts with
@@ -37,30 +41,41 @@ class CachedEncoder:
     """
 
     UNEVEN = re.compile(r"\s | \s|^ | $")
-    MOST_WORDS = 300_000
+    MOST_WORDS = 150_000
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        for text in texts:
-            if self.UNEVEN.search(text):
-                yield self.encode([text])[0]
-                continue
-            first, *rest = text.split(" ")
-            new = list({w for w in rest if w not in self.known})
-            if new:
-                if len(self.known) + len(new) > self.MOST_WORDS:
-                    self.known = {}
-                    new = list(set(rest))
-                self.known.update(zip(new, self.encode([" " + w for w in new])))
-            yield self.encode([first])[0] + b"".join(map(self.known.__getitem__, rest))
+        super().__init__()
+        self.encoding = byte_bpe(json.loads(vocabulary))
+
+    def encode(self, text: str) -> bytes:
+        """Little-endian 32-bit ids; special tokens are recognised inside a text."""
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.encode(" " + word)
+        return ids
+
+    def ids(self, text: str) -> bytes:
+        if self.UNEVEN.search(text):
+            return self.encode(text)
+        if len(self) > self.MOST_WORDS:
+            self.clear()
+        first, *rest = text.split(" ")
+        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+
+
+def byte_bpe(model: dict) -> tiktoken.Encoding:
+    """A byte-level BPE tokenizer file as an encoding of the faster library.
+
+    Tokens are written there with one printable character for each byte: itself
+    where the byte is printable, else the next character from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=2)
@@ -90,7 +105,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, most: int, end_id: int =
             yield pd.Series([
                 [{"start": a, "length": n, "ids_crc32": zlib.crc32(memoryview(ids)[4 * a:4 * (a + n)])}
                  for ids in (body + end,) for a, n in cut(len(ids) // 4, most)]
-                for body in encoder.ids(texts.fillna("").tolist())])
+                for body in map(encoder.ids, texts.fillna(""))])
 
     return (docs.select("doc_id", pieces("text").alias("pieces"))
             .select("doc_id", F.posexplode("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*"))
