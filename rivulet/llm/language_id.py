@@ -23,6 +23,7 @@ from rivulet.llm.common import documents, saved
 
 WORD = re.compile(r"[^\W\d_]+")
 START = "▁"  # begins the first piece of a word
+FACTOR = np.uint64(0x9E3779B97F4A7C15)  # of the rolling hash of strings
 UNKNOWN = 1e-7  # probability of a character outside the vocabulary
 MOST_WORDS = 150_000  # words whose scores a task remembers
 
@@ -34,30 +35,48 @@ def vocabulary(model_path: str) -> list[str]:
     return sorted({p for p in pieces if p.lstrip(START).isalpha() or p == START})
 
 
+def _codes(words: list[str]) -> np.ndarray:
+    """Code points of words, one row each, filled up with zeros."""
+    return np.array(words).view(np.uint32).reshape(len(words), -1).astype(np.uint64)
+
+
 class PieceModel:
     """Scores words under every language at once."""
 
     def __init__(self, pieces: list[str], chances: np.ndarray):
         self.ids = {p: i for i, p in enumerate(pieces)}
         self.longest = max(map(len, pieces))
+        self.by_size = {size: self._sorted(size) for size in range(1, self.longest + 1)}
         self.chances = np.vstack([chances, np.full(chances.shape[1], UNKNOWN), np.zeros(chances.shape[1])])
         self.scores: dict[str, int] = {}
         self.table = np.empty((0, chances.shape[1]))
 
+    def _sorted(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all pieces of a length in order, and the pieces' numbers."""
+        some = [p for p in self.ids if len(p) == size]
+        if not some:
+            return np.zeros(1, np.uint64), np.array([len(self.ids) + 1])
+        hashed = np.zeros(len(some), dtype=np.uint64)
+        for column in _codes(some).T:
+            hashed = hashed * FACTOR + column
+        order = np.argsort(hashed)
+        return hashed[order], np.array([self.ids[some[i]] for i in order])
+
     def lattice(self, words: list[str]) -> np.ndarray:
         """Piece numbers by word, end and length; the last row of ``chances`` means none."""
         unknown, none = len(self.ids), len(self.ids) + 1
-        width = max(map(len, words)) + 1
-        cells = np.full((len(words), width + 1, self.longest + 1), none, dtype=np.int32)
-        for row, word in enumerate(words):
-            word = START + word
-            for end in range(1, len(word) + 1):
-                for size in range(1, min(end, self.longest) + 1):
-                    piece = self.ids.get(word[end - size:end])
-                    if piece is not None:
-                        cells[row, end, size] = piece
-                    elif size == 1:
-                        cells[row, end, size] = unknown
+        chars = _codes([START + w for w in words])
+        n, width = chars.shape
+        cells = np.full((n, width + 1, self.longest + 1), none, dtype=np.int32)
+        hashed = np.zeros((n, width), dtype=np.uint64)
+        for size in range(1, min(width, self.longest) + 1):
+            # The hash of each string of this size, from that of one character less.
+            hashed = hashed[:, :width - size + 1] * FACTOR + chars[:, size - 1:]
+            keys, pieces = self.by_size[size]
+            at = np.minimum(np.searchsorted(keys, hashed), len(keys) - 1)
+            cells[:, size:, size] = np.where(keys[at] == hashed, pieces[at], none)
+        single = cells[:, 1:, 1]
+        single[(single == none) & (chars > 0)] = unknown
         return cells
 
     def forward(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -43,7 +43,6 @@ def shingles(text: Column, size: int = 5) -> Column:
         .otherwise(F.array().cast("array<bigint>")))[0]
 
 
-@F.pandas_udf("struct<sum1: bigint, sum2: bigint, signature: array<int>>")
 def _signature(sets: pd.Series) -> pd.DataFrame:
     """Two order-free sums that identify the set, and the MinHash values."""
     rng = np.random.default_rng(20)
@@ -71,7 +70,6 @@ def _bucket_keys(signature: Column) -> Column:
         for c in range(CHUNKS) for out in range(CHUNK_SIZE)])
 
 
-@F.pandas_udf("array<bigint>")
 def _sketch(sets: pd.Series) -> pd.Series:
     """The lowest bit of 512 independent minima of each set, packed into 8 integers."""
     rng = np.random.default_rng(21)
@@ -121,8 +119,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_size: int = 5) -
     get the component of equal texts, or null, and are not kept. An empty table
     gives an empty result.
     """
+    signature = F.pandas_udf(_signature, "struct<sum1: bigint, sum2: bigint, signature: array<int>>")
+    sketch = F.pandas_udf(_sketch, "array<bigint>")
     rows = saved(docs.select("doc_id", shingles(F.col("text"), shingle_size).alias("shingles"))
-                 .select("doc_id", F.size("shingles").alias("n"), _signature("shingles").alias("s"))
+                 .select("doc_id", F.size("shingles").alias("n"), signature("shingles").alias("s"))
                  .select("doc_id", "n", "s.*"))
     nodes = saved(rows.where("n > 0 and doc_id is not null").groupBy("n", "sum1", "sum2")
                   .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
@@ -137,7 +137,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_size: int = 5) -
     sets = saved(docs.select(F.col("doc_id").alias("node"), "text").where(maybe(F.xxhash64("doc_id")))
                  .select("node", shingles(F.col("text"), shingle_size).alias("shingles"))
                  .join(listed, "node", "left_semi")
-                 .select("node", "shingles", F.size("shingles").alias("n"), _sketch("shingles").alias("sketch")))
+                 .select("node", "shingles", F.size("shingles").alias("n"), sketch("shingles").alias("sketch")))
 
     sketches = sets.select("node", "n", "sketch")
     to_first = (buckets.where("node <> first").select("node", "first").distinct()

@@ -40,7 +40,7 @@ def dense_windows(text: str, width: int, threshold: float) -> Iterator[tuple[int
     The sum of ``count * log2(count)`` changes by two terms per step, so the cost
     does not depend on the width.
     """
-    term = [0.0] + [n * math.log2(n) for n in range(1, width + 1)]
+    term = [0.0] + [n * math.log2(n) for n in range(1, width + 2)]
     counts: dict[str, int] = {}
     total, digits, letters, start, end = 0.0, 0, 0, -1, -1
     for i, char in enumerate(text):
