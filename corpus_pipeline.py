@@ -14,26 +14,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import documents
+from rivulet.llm.common import documents, prepare
 from rivulet.llm.decontamination import contaminated_words, is_contaminated
 from rivulet.llm.language_id import identify_languages
 from rivulet.llm.near_duplicates import near_duplicates
 from rivulet.llm.packing import pack_documents
 from rivulet.llm.secrets import mask_secrets
-from rivulet.session import checkpoint_dir, ship_library
+from rivulet.session import checkpoint_dir
 from rivulet.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no letters, or no language more likely than not."""
-    ship_library(spark)
+    prepare(spark)
     found = identify_languages(docs.select(F.struct(*docs.columns).alias("doc"), "text"), docs)
     return found.where((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)).select("doc.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates; documents without an id stay."""
-    ship_library(spark)
+    prepare(spark)
     dropped = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
@@ -47,7 +47,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets inside the texts; the documents stay."""
-    ship_library(spark)
+    prepare(spark)
     masked = docs.withColumn("text", mask_secrets(F.col("text")))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
@@ -56,7 +56,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of at most 2048 tokens."""
-    ship_library(spark)
+    prepare(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

@@ -15,9 +15,19 @@ NON_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
 
 
-def documents(spark: SparkSession, base: str) -> DataFrame:
-    """The ``documents`` table of a folder, on a session whose workers know the library."""
+def prepare(spark: SparkSession) -> None:
+    """Give Python workers the library and small batches.
+
+    Texts can be long, so the usual 10,000 rows a batch would take hundreds of
+    megabytes in each worker.
+    """
     ship_library(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
+def documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ``documents`` table of a folder, on a session prepared for text operators."""
+    prepare(spark)
     return read_table(spark, base, "documents")
 
 
