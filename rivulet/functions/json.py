@@ -15,14 +15,24 @@ from pyspark.sql import types as T
 _TYPES = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType()}
 
 
+def is_one_document(value: Column) -> Column:
+    """True when the whole of ``value`` is one JSON document.
+
+    The parsers stop after the first document and would accept anything behind it,
+    so the value is counted as an element of an array.
+    """
+    wrapped = F.concat(F.lit("["), value, F.lit(",0]"))
+    return F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
+
+
 def is_json_object(value: Column) -> Column:
     """True when ``value`` parses as a JSON object (null values count as false)."""
-    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
+    return is_one_document(value) & F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
 
 
 def variant_of(value: Column) -> Column:
     """The parsed document as VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    return F.when(is_one_document(value), F.try_parse_json(value))
 
 
 def has_key(v: Column, key: str) -> Column:

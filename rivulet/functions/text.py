@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"^-?[0-9]+\z"
 
 
 def split_keep_inner(text: Column, sep: str = ",") -> Column:
@@ -19,7 +19,7 @@ def split_keep_inner(text: Column, sep: str = ",") -> Column:
     string of separators (or an empty string) gives no pieces. Null stays null.
     """
     sep_re = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    trimmed = F.regexp_replace(text, f"({sep_re})+$", "")
+    trimmed = F.regexp_replace(text, rf"({sep_re})+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, sep_re, -1))
 

@@ -16,7 +16,7 @@ from rivulet.sources.tables import read_table
 
 FIELDS = ["season", "player", "play_num", "first_court", "time", "assists", "steals", "blocks",
           "scores"]
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 PLAYER_VIEW = "player_data"
 
 

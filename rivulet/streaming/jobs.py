@@ -21,7 +21,7 @@ from rivulet.functions.text import keyed_pairs
 from rivulet.functions.time import utc_date
 from rivulet.operators.ranking import top_n_per_group
 from rivulet.operators.sinks import KeyedUpsertStore, stream_to_delimited, write_delimited
-from rivulet.operators.traces import trace_link_counts
+from rivulet.operators.traces import materialize, trace_link_counts
 from rivulet.plans.shop import SLIDE_MS, TOP_N, WINDOW_MS, views
 from rivulet.plans.traces import decode_span_messages, distinct_spans_of, to_span_frame
 from rivulet.session import checkpoint_dir
@@ -191,6 +191,9 @@ class TraceRelinker:
                             .agg(F.filter(F.collect_list(F.struct("parent", "child", "call_count",
                                                                   "error_count")),
                                           lambda x: x["parent"].isNotNull()).alias("links")))
+        # A trace can move to another day; the day it leaves is summed again as well.
+        left = (materialize(self.trace_links.read(self.spark).join(touched, "trace_id", "left_semi")
+                            .select("day").distinct()) if self._has_daily() else None)
         self.trace_links.upsert(per_trace, batch_id)
         per_trace = self.trace_links.written(self.spark, batch_id)
         current = self.trace_links.read(self.spark)
@@ -199,6 +202,8 @@ class TraceRelinker:
                       .agg(F.sum("l.call_count").alias("call_count"),
                            F.sum("l.error_count").alias("error_count")))
         affected = per_trace.select("day").distinct()
+        if left is not None:
+            affected = affected.union(left).distinct()
         fresh = daily.join(affected, "day", "left_semi").select(
             "day", F.concat_ws("|", "parent", "child").alias("id"), "parent", "child",
             "call_count", "error_count", F.lit(True).alias("live"))

@@ -12,20 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.streaming import jobs
 from rivulet.streaming.sources import table_stream
 
-WAIT_SECONDS = 600
-
-
-def _await(query) -> None:
-    if not query.awaitTermination(WAIT_SECONDS):
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish")
-
 
 def hot_items_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Top three items of every 60/5-minute window that a zero-delay watermark closed."""
     root = jobs.scratch_folder(spark, "hot-items")
     q = jobs.start_hot_items(table_stream(spark, sf_dir, "user_behavior"), f"{root}/out", f"{root}/ck")
-    _await(q)
+    q.awaitTermination()
     return jobs.read_hot_items(spark, f"{root}/out")
 
 
@@ -34,7 +26,7 @@ def running_count_state_lookup(spark: SparkSession, sf_dir: str, key: str | None
     root = jobs.scratch_folder(spark, "running-count")
     store = jobs.KeyedUpsertStore(f"{root}/store", ["key"])
     q = jobs.start_resumable_running_count(table_stream(spark, sf_dir, "keyed_lines"), store, f"{root}/ck")
-    _await(q)
+    q.awaitTermination()
     return jobs.state_lookup(spark, f"{root}/ck", key)
 
 
@@ -43,5 +35,5 @@ def trace_dependency_stream_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = jobs.scratch_folder(spark, "trace-links")
     relinker = jobs.TraceRelinker(spark, f"{root}/state")
     q = jobs.start_trace_relink(table_stream(spark, sf_dir, "span_messages"), relinker, f"{root}/ck")
-    _await(q)
+    q.awaitTermination()
     return relinker.result()

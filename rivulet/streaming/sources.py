@@ -10,16 +10,15 @@ from rivulet.sources.tables import SCHEMAS
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files named ``<name>*.parquet`` in ``folder`` as an append stream.
+    """Files or folders named ``<name>*.parquet`` in ``folder`` as an append stream.
 
-    New files dropped into the folder are picked up by later micro-batches; the
+    A table may be one file or a folder of part files. New files dropped into the folder are picked up by later micro-batches; the
     schema is declared, never inferred.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def csv_stream(spark: SparkSession, folder: str, name: str, sep: str = ",",
