@@ -44,10 +44,13 @@ def _cuts(rows: DataFrame, nodes: dict[int, tuple[int, float]]) -> dict[int, int
             inside |= (F.col("node") == node) & (F.shiftright("key", shift + BIN_BITS) == prefix)
         bins = (rows.where(inside).groupBy("node", F.shiftright("key", shift).alias("bin"))
                 .agg(F.sum("size").alias("size")).collect())
+        by_node: dict[int, list[tuple[int, int]]] = {node: [] for node in open_}
+        for node, bin_, size in sorted(map(tuple, bins)):
+            by_node[node].append((bin_, size))
         for node, (prefix, target) in list(open_.items()):
-            below = 0
-            for bin_, size in sorted((b.bin, b.size) for b in bins if b.node == node):
-                if below + size >= target or bin_ == max(b.bin for b in bins if b.node == node):
+            below, own = 0, by_node[node]
+            for bin_, size in own:
+                if below + size >= target or bin_ == own[-1][0]:
                     allowed = TOLERANCE * nodes[node][1]
                     if below + size - target <= min(allowed, target - below) or shift == 0:
                         cuts[node] = (bin_ + 1) << shift
