@@ -12,9 +12,7 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,42 +26,10 @@ from rivulet.llm.common import documents, saved
 
 GROUP_PIECES = 4096
 # How byte-level BPE vocabularies split a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 LAYOUT = "slot long, bin long, offset long, gap boolean, free int"
 
 
-class CachedEncoder(dict):
-    """Token ids of texts by a byte-level BPE vocabulary, remembering the ids of words.
-
-    The vocabulary splits texts before a single space between two other characters
-    and never merges across, so such parts can be encoded one by one. Texts with
-    other white space next to spaces are encoded whole.
-    """
-
-    UNEVEN = re.compile(r"\s | \s|^ | $")
-    MOST_WORDS = 150_000
-
-    def __init__(self, vocabulary: str):
-        super().__init__()
-        self.encoding = byte_bpe(json.loads(vocabulary))
-
-    def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids; special tokens are recognised inside a text."""
-        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(" " + word)
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        if self.UNEVEN.search(text):
-            return self.encode(text)
-        if len(self) > self.MOST_WORDS:
-            self.clear()
-        first, *rest = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
-
-
 def byte_bpe(model: dict) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer file as an encoding of the faster library.
 
@@ -79,8 +45,8 @@ def byte_bpe(model: dict) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> CachedEncoder:
-    return CachedEncoder(vocabulary)
+def _encoder(vocabulary: str) -> tiktoken.Encoding:
+    return byte_bpe(json.loads(vocabulary))
 
 
 def cut(length: int, most: int) -> list[tuple[int, int]]:
@@ -96,7 +62,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, most: int, end_id: int =
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype="<u4").tobytes()  # ids are little-endian 32-bit numbers
 
     @F.pandas_udf("array<struct<start: long, length: long, ids_crc32: long>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -104,8 +70,9 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, most: int, end_id: int =
         for texts in batches:
             yield pd.Series([
                 [{"start": a, "length": n, "ids_crc32": zlib.crc32(memoryview(ids)[4 * a:4 * (a + n)])}
-                 for ids in (body + end,) for a, n in cut(len(ids) // 4, most)]
-                for body in map(encoder.ids, texts.fillna(""))])
+                 for ids in (encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end,)
+                 for a, n in cut(len(ids) // 4, most)]
+                for text in texts.fillna("")])
 
     return (docs.select("doc_id", pieces("text").alias("pieces"))
             .select("doc_id", F.posexplode("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*"))
