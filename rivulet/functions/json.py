@@ -8,7 +8,7 @@ the JSON type of every value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,12 @@ def is_json_object(value: Column) -> Column:
 
 
 def variant_of(value: Column) -> Column:
-    """The parsed document as VARIANT; null when it is not valid JSON."""
+    """The parsed document as VARIANT; null when it is not valid JSON.
+
+    The last value of a repeated key counts, as in the struct parser. This is a
+    setting of the session, which would otherwise reject such documents.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.when(is_one_document(value), F.try_parse_json(value))
 
 
@@ -40,10 +45,21 @@ def has_key(v: Column, key: str) -> Column:
     return F.variant_get(v, f"$.{key}", "variant").isNotNull()
 
 
+def typed_field(v: Column, path: str, type_: str) -> Column:
+    """The value at ``path`` when its JSON type fits ``type_``; null otherwise.
+
+    ``string`` takes JSON strings, ``int`` and ``bigint`` whole numbers in their
+    range, and ``float`` all numbers.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(v, f"$.{path}", "variant"))
+    fits = {"string": kind == "STRING", "int": kind == "BIGINT", "bigint": kind == "BIGINT",
+            "float": kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")}[type_]
+    return F.when(fits, F.try_variant_get(v, f"$.{path}", type_))
+
+
 def string_field(v: Column, key: str) -> Column:
     """The value of ``key`` when it is a JSON string; null otherwise."""
-    field = F.variant_get(v, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(v, f"$.{key}", "string"))
+    return typed_field(v, key, "string")
 
 
 def positional_values(value: Column, n: int) -> list[Column]:

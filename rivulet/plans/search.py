@@ -10,19 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import is_json_object
+from rivulet.functions.json import is_json_object, typed_field, variant_of
 from rivulet.sources.tables import read_table
 
-ITEM_TYPE = "struct<id:int,name:string,title:string,url:string,publish_time:bigint,score:float>"
-RESPONSE_TYPE = (f"struct<search_time:bigint,code:int,"
-                 f"results:struct<id:int,items:array<{ITEM_TYPE}>>>")
+ITEM_FIELDS = {"id": "int", "name": "string", "title": "string", "url": "string", "publish_time": "bigint",
+               "score": "float"}
 
 
 def parse_responses_of(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed, quarantined): parsed rows carry the typed document in ``doc``."""
+    """(parsed, quarantined): parsed rows carry the document in ``doc``."""
     flagged = messages.withColumn("_ok", is_json_object(F.col("value")))
     parsed = flagged.where("_ok").select(
-        "kafka_offset", F.from_json("value", RESPONSE_TYPE).alias("doc"))
+        "kafka_offset", variant_of(F.col("value")).alias("doc"))
     quarantined = flagged.where(~F.col("_ok")).select("kafka_offset", "value")
     return parsed, quarantined
 
@@ -32,12 +31,13 @@ def extract_of(parsed: DataFrame) -> DataFrame:
 
     Positions count from 1; ``try_element_at`` gives null past the end.
     """
-    items = F.col("doc.results.items")
+    doc = F.col("doc")
+    items = F.try_variant_get(doc, "$.results.items", "array<variant>")
     return parsed.select(
-        "kafka_offset", F.col("doc.search_time").alias("search_time"),
-        F.col("doc.code").alias("code"), F.col("doc.results.id").alias("result_id"),
-        F.try_element_at(items, F.lit(1))["name"].alias("item_1_name"),
-        F.try_element_at(items, F.lit(2))["id"].alias("item_2_id"))
+        "kafka_offset", typed_field(doc, "search_time", "bigint").alias("search_time"),
+        typed_field(doc, "code", "int").alias("code"), typed_field(doc, "results.id", "int").alias("result_id"),
+        typed_field(F.try_element_at(items, F.lit(1)), "name", "string").alias("item_1_name"),
+        typed_field(F.try_element_at(items, F.lit(2)), "id", "int").alias("item_2_id"))
 
 
 def search_response_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,13 +47,12 @@ def search_response_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def items_of(parsed: DataFrame) -> DataFrame:
-    exploded = parsed.where(F.col("doc.results.items").isNotNull()).select(
-        "kafka_offset", F.posexplode("doc.results.items").alias("_p", "item"))
-    return exploded.select(
-        "kafka_offset", (F.col("_p") + 1).cast("int").alias("item_pos"),
-        F.col("item.id").alias("item_id"), F.col("item.name").alias("name"),
-        F.col("item.title").alias("title"), F.col("item.url").alias("url"),
-        F.col("item.publish_time").alias("publish_time"), F.col("item.score").alias("score"))
+    """One row per element of ``results.items``; an element that is no object has null fields."""
+    items = parsed.select("kafka_offset", F.posexplode(
+        F.try_variant_get("doc", "$.results.items", "array<variant>")).alias("_p", "item"))
+    fields = {name: typed_field(F.col("item"), name, type_) for name, type_ in ITEM_FIELDS.items()}
+    return items.select("kafka_offset", (F.col("_p") + 1).cast("int").alias("item_pos"),
+                        *[c.alias("item_id" if name == "id" else name) for name, c in fields.items()])
 
 
 def search_items_flat(spark: SparkSession, sf_dir: str) -> DataFrame:

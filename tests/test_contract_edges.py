@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.json import is_json_object, variant_of
 from rivulet.functions.text import keyed_pairs, parse_int32, split_keep_inner
+from rivulet.plans.search import extract_of, items_of, parse_responses_of
 from rivulet.plans.traces import decode_span_messages
 from rivulet.streaming.sources import table_stream
 
@@ -46,3 +47,18 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path):
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
+
+
+def test_search_items_keep_their_place_and_wrong_types_are_null(spark):
+    # Search responses made up for the test.
+    rows = ['{"code":"7","results":{"id":1,"items":[{"id":1,"name":5,"url":{"a":1},"score":2},"x",null,'
+            '{"id":"4","name":"n","title":"t","score":0.5,"publish_time":9}]}}',
+            '{"code":1,"code":2,"results":{"items":{"id":1}}}', '{"results":3}', "[]"]
+    messages = spark.createDataFrame(list(enumerate(rows)), "kafka_offset long, value string")
+    parsed, rejected = parse_responses_of(messages)
+    assert [tuple(r) for r in items_of(parsed).orderBy("item_pos").collect()] == [
+        (0, 1, 1, None, None, None, None, 2.0), (0, 2, *[None] * 6), (0, 3, *[None] * 6),
+        (0, 4, None, "n", "t", None, 9, 0.5)]
+    assert [tuple(r) for r in extract_of(parsed).orderBy("kafka_offset").collect()] == [
+        (0, None, None, 1, None, None), (1, None, 2, None, None, None), (2, *[None] * 5)]
+    assert [r.kafka_offset for r in rejected.collect()] == [3]
