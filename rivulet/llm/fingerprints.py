@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.common import NON_WORD, documents, hash_set, words
 
-# Subsets as (first bit, bits): a term belongs where these bits of its hash are 0.
+# A term belongs to a subset where so many bits of its hash, from a first one on, are 0.
 # Dense subsets tell small edits of short texts, sparse ones large edits of long texts.
-SUBSETS = [(first, bits) for bits in (4, 6, 8) for first in range(0, 57, 4)]
+FIRST_BITS, BITS = range(0, 57, 4), (4, 6, 8)
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
 
 
@@ -32,17 +32,23 @@ def band_terms(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_S
             .where(F.col("n").between(max(2.0, least * n), max(2.0, most * n))).select("term"))
 
 
-def hashes(text: Column, in_band) -> Column:
-    """One hash for each lexicon subset; null where the text has none of its terms."""
-    terms = F.sort_array(F.array_distinct(F.filter(
-        F.transform(words(text, NON_WORD), lambda w: F.xxhash64(w)), in_band)))
+def nested_hashes(terms: Column, first: int, bits: tuple[int, ...]) -> Column:
+    """Hashes of the subsets that start at one bit; each lies within the one before."""
+    some = F.filter(terms, lambda h: F.shiftright(h, first).bitwiseAND(F.lit((1 << bits[0]) - 1)) == 0)
+
+    def hashed(subset: Column) -> Column:
+        own = F.array(F.when(F.size(subset) > 0, F.xxhash64(subset)))
+        return F.concat(own, nested_hashes(subset, first, bits[1:])) if bits[1:] else own
 
-    def subset(all_: Column, first: int, bits: int) -> Column:
-        some = F.filter(all_, lambda h: F.shiftright(h, first).bitwiseAND(F.lit((1 << bits) - 1)) == 0)
-        return F.transform(F.array(some), lambda s: F.when(F.size(s) > 0, F.xxhash64(s)))[0]
+    # The one-element array binds the subset to a name, so that it is computed once.
+    return F.transform(F.array(some), hashed)[0]
 
-    # The one-element arrays bind a value to a name, so that it is computed once.
-    return F.transform(F.array(terms), lambda t: F.array(*[subset(t, *s) for s in SUBSETS]))[0]
+
+def hashes(text: Column, in_band) -> Column:
+    """One hash for each lexicon subset; null where the text has none of its terms."""
+    terms = F.sort_array(F.filter(F.array_distinct(
+        F.transform(words(text, NON_WORD), lambda w: F.xxhash64(w))), in_band))
+    return F.transform(F.array(terms), lambda t: F.concat(*[nested_hashes(t, first, BITS) for first in FIRST_BITS]))[0]
 
 
 def fingerprint(text: Column, parts: Column) -> Column:
