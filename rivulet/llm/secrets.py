@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +32,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Character class: its members, the window width and the bits per character that
 # random strings of the class reach and words, numbers and paths do not.
 CLASSES = ((re.compile(r"[0-9A-Fa-f]{20,}"), 20, 3.0), (CANDIDATE, 20, 3.8))
-# Strings that look random but are no secrets: UUIDs and inline file data.
+# Strings that look random but are no secrets: UUIDs and placeholders.
 ALLOWED = (r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}", r".*(?i:example|placeholder|changeme).*")
 
 
@@ -72,7 +74,8 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[str, int,
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
+    starts = sorted(start for _, start, _ in found)
+    reach = list(accumulate((end for _, _, end in sorted(found, key=lambda s: s[1])), max))
     for candidate in CANDIDATE.finditer(text):
         if allowed.fullmatch(candidate[0]):
             continue
@@ -83,7 +86,8 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[str, int,
                 dense += [(at + a, at + b) for a, b in dense_windows(part[0], width, threshold)]
         last = -1
         for a, b in sorted(dense, key=lambda x: (x[0], -x[1])):
-            if b > last and not any(s <= a and b <= e for _, s, e in known):
+            before = bisect_right(starts, a)
+            if b > last and not (before and reach[before - 1] >= b):
                 found.append(("entropy", a, b))
             last = max(last, b)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
