@@ -1,10 +1,10 @@
 """Licence scan by a positional index of rare licence words.
 
 Templates of well-known licence notices are indexed by word and position. Each
-text's licence words are looked up, rarest in the corpus first, and every posting
-votes for the place where its template would begin. Words of a real notice agree
-on one place; a template is reported when enough rare words agree on it and its
-key phrases stand in the text.
+text's licence words are looked up, and every posting votes for the place where its
+template would begin. Words of a real notice agree on one place, but for a few words
+put in between. A template is reported when its key phrases stand in the text and,
+of its words found around that place, enough of the rarest in the corpus agree on it.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ TEMPLATES = {
 COMMON = set("a and any are as by can for in is it may not of or that the this to under use with you".split())
 RARE_WORDS = 6
 AGREEMENT = 0.6
+# A notice may be cut short after so many telling words, and have so many words put in.
+LEAST_WORDS = 4
+PUT_IN = 4
 
 
 def index(templates: dict[str, tuple[str, list[str]]]) -> dict[str, dict[str, list[int]]]:
@@ -60,15 +63,47 @@ def _all(conditions: list[Column]) -> Column:
     return result
 
 
-def _most_agreeing(places: Column) -> Column:
-    """How often the most frequent number of an array occurs: the longest run when sorted."""
-    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+def _best_place(votes: Column, n_words: int) -> Column:
+    """The place that most different words agree on, as the first of ``PUT_IN + 1`` places.
 
-    def step(state: Column, place: Column) -> Column:
-        run = F.when(state["last"] == place, state["run"] + 1).otherwise(1)
-        return F.struct(place.alias("last"), run.alias("run"), F.greatest(state["best"], run).alias("best"))
+    ``votes`` are structs of a place and the number of the word that votes for it.
+    In their order, the last vote of each word tells which words agree up to there.
+    """
+    start = F.struct(F.array_repeat(F.lit(None).cast("int"), n_words).alias("last"),
+                     F.lit(0).alias("best"), F.lit(None).cast("int").alias("place"))
+
+    def step(state: Column, vote: Column) -> Column:
+        last = F.transform(state["last"], lambda place, i: F.when(i == vote["word"], vote["place"]).otherwise(place))
+        agree = F.size(F.filter(last, lambda place: place >= vote["place"] - PUT_IN))
+        return F.transform(F.array(agree), lambda n: F.struct(
+            last.alias("last"), F.greatest(state["best"], n).alias("best"),
+            F.when(n > state["best"], vote["place"] - PUT_IN).otherwise(state["place"]).alias("place")))[0]
+
+    return F.aggregate(F.array_sort(votes), start, step)["place"]
+
+
+def _agreement(hits: Column, entry: dict[str, list[int]], rarest: list[str], length: int) -> Column:
+    """Share of the rarest words around a notice's likeliest place that agree on it; 0 where too few agree."""
+
+    def votes_of(hit: Column) -> Column:
+        result = F.array().cast("array<struct<place: int, word: int, at: int>>")
+        for i, word in enumerate(rarest):
+            result = F.when(hit["word"] == word, F.array(*[F.struct(
+                (hit["at"] - p).alias("place"), F.lit(i).alias("word"), hit["at"].alias("at")) for p in entry[word]])).otherwise(result)
+        return result
 
-    return F.aggregate(F.sort_array(places), start, step)["best"]
+    def share(found: Column) -> Column:
+        votes, place = found["votes"], found["place"]
+        around = F.filter(votes, lambda v: v["at"].between(place, place + length + PUT_IN))["word"]
+        agreeing = F.array_distinct(F.filter(votes, lambda v: v["place"].between(place, place + PUT_IN))["word"])
+        chosen = F.slice(F.array_sort(F.array_distinct(around)), 1, RARE_WORDS)
+        return F.when(F.size(agreeing) >= min(LEAST_WORDS, len(entry)),
+                      F.size(F.array_intersect(chosen, agreeing)) / F.size(chosen)).otherwise(0.0)
+
+    # One-element arrays bind the votes and the place to names, so that each is computed once.
+    votes = F.flatten(F.transform(hits, votes_of))
+    found = F.transform(F.array(votes), lambda v: F.struct(v.alias("votes"), _best_place(v, len(entry)).alias("place")))
+    return F.transform(found, share)[0]
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, list[str]]] = TEMPLATES) -> DataFrame:
@@ -100,17 +135,16 @@ def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, list[str]]] =
                 *[F.when(has[p], _phrase_starts(w, p)).otherwise(nowhere).alias(label) for p, label in PHRASES.items()],
                 F.array(*[F.when(_all([has[k] for k in keys]), F.lit(name)) for name, (_, keys) in templates.items()])
                 .alias("keyed"),
+                F.array_intersect(w, F.array(*map(F.lit, telling))).alias("telling"),
                 hits.alias("hits")))
 
-    # Rarity over all texts that name a licence; there are as many rows as telling words.
-    seen = {r.word: r.n for r in rows.select(F.explode(F.array_distinct("hits.word")).alias("word"))
+    # Rarity over all texts; there are as many rows as telling words.
+    seen = {r.word: r.n for r in rows.select(F.explode("telling").alias("word"))
             .groupBy("word").agg(F.count("*").alias("n")).collect()}
     scores = []
     for name, entry in postings.items():
-        rare = sorted(entry, key=lambda x: (seen.get(x, 0), x))[:RARE_WORDS]
-        votes = F.flatten(F.transform(
-            _only("hits", rare), _begins_of(entry, rare)))
-        share = F.least(_most_agreeing(votes) / F.lit(float(sum(len(entry[x]) for x in rare))), F.lit(1.0))
+        rarest = sorted(entry, key=lambda x: (seen.get(x, 0), x))
+        share = _agreement(F.col("hits"), entry, rarest, len(templates[name][0].split()))
         scores.append(F.when(F.array_contains(F.array_compact("keyed"), name), share).otherwise(0.0).alias(name))
     labels = {label: F.size(F.col(f"`{label}`")) > 0 for label in PHRASES.values()}
     starts = F.concat(*[F.col(f"`{label}`") for label in PHRASES.values()])
@@ -125,21 +159,6 @@ def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, list[str]]] =
         F.when(F.size(starts) > 0, 1.0).otherwise(F.greatest(*[F.col("s")[n] for n in templates])).alias("score"))
 
 
-def _only(hits: str, rare: list[str]) -> Column:
-    return F.filter(hits, lambda h: h["word"].isin(rare))
-
-
-def _begins_of(entry: dict[str, list[int]], rare: list[str]):
-    """A function from a hit to where the template would begin for each of its places."""
-    def begins(hit: Column) -> Column:
-        result = F.array().cast("array<int>")
-        for word in rare:
-            result = F.when(hit["word"] == word, F.array(*[hit["at"] - p for p in entry[word]])).otherwise(result)
-        return result
-
-    return begins
-
-
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:
     """Licence phrases and notices in the ``documents`` table."""
     return scan_licenses(documents(spark, base))
