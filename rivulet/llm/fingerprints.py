@@ -2,7 +2,7 @@
 
 Terms that stand in very many documents say little and terms that stand in very
 few are often typing errors, so only those inside a band of document frequency
-count. Each of 45 random subsets of this lexicon gives one hash of the text's
+count. Each of 105 random subsets of this lexicon gives one hash of the text's
 sorted terms in it. Two texts share a hash when they differ in no term of the
 subset, so the share of equal hashes tells how alike they are.
 """
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import NON_WORD, documents, hash_set, words
 
 # A term belongs to a subset where so many bits of its hash, from a first one on, are 0.
-# Dense subsets tell small edits of short texts, sparse ones large edits of long texts.
-FIRST_BITS, BITS = range(0, 57, 4), (4, 6, 8)
+# Dense subsets tell small edits and short texts, sparse ones large edits of long texts:
+# a text of any length has subsets with only a few of its terms.
+FIRST_BITS, BITS = [52 * i // 14 for i in range(15)], (1, 2, 4, 6, 8, 10, 12)
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
 
 
