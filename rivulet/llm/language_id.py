@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import documents, saved
@@ -152,24 +152,36 @@ class PieceModel:
         return total[:len(self.ids)]
 
 
+def different_texts(labelled: DataFrame, sample: int, seed: int) -> tuple[list[str], DataFrame]:
+    """The languages in order, and ``sample`` different texts of each or all it has.
+
+    The texts with the smallest hashes are taken. Copies count once, so a text that
+    is repeated often neither crowds out the others nor brings all its copies.
+    """
+    key = F.xxhash64("text", F.lit(seed))
+    order = Window.partitionBy("lang").orderBy("key")
+    ends = {r.lang: r.end for r in labelled.select("lang", key.alias("key")).distinct()
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
+            .groupBy("lang").agg(F.max("key").alias("end")).collect()}
+    chosen = F.lit(False)
+    for language, end in ends.items():
+        chosen |= (F.col("lang") == language) & (key <= end)
+    return sorted(ends), labelled.where(chosen).select("lang", "text").distinct()
+
+
 def train(labelled: DataFrame, pieces: list[str], rounds: int = 2,
           sample: int = 400, seed: int = 5) -> tuple[list[str], np.ndarray]:
     """Piece probabilities of each language from rows of ``text, lang``.
 
-    About ``sample`` texts of each language are used, chosen by the hash of the
+    ``sample`` different texts of each language are used, chosen by the hash of the
     text; a language with fewer gives all. Rows with a null text or language are
     ignored. Returns the languages in order and one column of probabilities each.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(sizes)
+    languages, texts = different_texts(labelled, sample, seed)
     if not languages:
         return [], np.empty((len(pieces), 0))
-    chosen = F.lit(False)
-    for language, n in sizes.items():
-        share = min(1.0, sample / n)
-        chosen |= (F.col("lang") == language) & (F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) < share * (1 << 20))
-    counts = saved(labelled.where(chosen)
+    counts = saved(texts
                    .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,30})"), F.lit(1))).alias("word"))
                    .groupBy("lang", "word").agg(F.count("*").alias("n")))
     chances = np.full((len(pieces), len(languages)), 1 / len(pieces))
