@@ -5,7 +5,8 @@ strings. A second search finds secrets without a telling context: over every lon
 unbroken string a window slides character by character and its Shannon entropy is
 kept up to date from the counts of the character that enters and the one that
 leaves. Hex digits and the base-64 alphabet have their own window and threshold.
-Known harmless strings are let through.
+Known harmless strings are let through, but not what stands beside them in a path
+or an assignment.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Character class: its members, the window width and the bits per character that
 # random strings of the class reach and words, numbers and paths do not.
 CLASSES = ((re.compile(r"[0-9A-Fa-f]{20,}"), 20, 3.0), (CANDIDATE, 20, 3.8))
-# Strings that look random but are no secrets: UUIDs and placeholders.
-ALLOWED = (r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}", r".*(?i:example|placeholder|changeme).*")
+PART = re.compile(r"[^/=]+")
+# Strings, or parts of them between "/" and "=", that look random but are no secrets:
+# UUIDs, placeholders and the key that the AWS manuals show.
+ALLOWED = (r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}", r"[^/=]*(?i:example|placeholder|changeme)[^/=]*",
+           r"(?:[A-Za-z_]*=)?wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY")
 
 
 def dense_windows(text: str, width: int, threshold: float) -> Iterator[tuple[int, int]]:
@@ -68,6 +72,18 @@ def dense_windows(text: str, width: int, threshold: float) -> Iterator[tuple[int
         yield start, end
 
 
+def not_allowed(text: str, allowed: re.Pattern) -> Iterator[tuple[int, str]]:
+    """What is left of an unbroken string without its harmless parts, with the places."""
+    if allowed.fullmatch(text):
+        return
+    start = 0
+    for part in PART.finditer(text):
+        if allowed.fullmatch(part[0]):
+            yield start, text[start:part.start()]
+            start = part.end()
+    yield start, text[start:]
+
+
 def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """All spans of a text as ``(kind, start, end)``, by start and then by kind."""
     text = text or ""
@@ -77,13 +93,12 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[str, int,
     starts = sorted(start for _, start, _ in found)
     reach = list(accumulate((end for _, _, end in sorted(found, key=lambda s: s[1])), max))
     for candidate in CANDIDATE.finditer(text):
-        if allowed.fullmatch(candidate[0]):
-            continue
         dense: list[tuple[int, int]] = []
-        for members, width, threshold in CLASSES:
-            for part in members.finditer(candidate[0]):
-                at = candidate.start() + part.start()
-                dense += [(at + a, at + b) for a, b in dense_windows(part[0], width, threshold)]
+        for start, rest in not_allowed(candidate[0], allowed):
+            for members, width, threshold in CLASSES:
+                for part in members.finditer(rest):
+                    at = candidate.start() + start + part.start()
+                    dense += [(at + a, at + b) for a, b in dense_windows(part[0], width, threshold)]
         last = -1
         for a, b in sorted(dense, key=lambda x: (x[0], -x[1])):
             before = bisect_right(starts, a)
