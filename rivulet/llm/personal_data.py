@@ -5,14 +5,15 @@ Other long numbers may be personal too (identity, account or local phone numbers
 or not (prices, dates, versions). Several simple labelers vote on each: patterns, a
 gazetteer of calling codes, and words before the number. Expectation-maximisation
 estimates from their agreement how reliable each labeler is, and how likely each
-number is personal. From these probabilities a classifier over the number's shape
-is trained, which decides also where no labeler spoke.
+number is personal. From these probabilities a classifier over the number's shape,
+the words before it and the gazetteer is trained, which decides on each number.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,17 +110,25 @@ def estimate(votes: dict[int, int], rounds: int = 30) -> dict[int, float]:
     ``votes`` counts the combinations, written as numbers to base 3; there are at
     most 3 to the number of labelers. Expectation-maximisation alternates between
     the labelers' reliabilities and these probabilities, from a majority vote.
+    Numbers of which at most the length speaks for it count as not personal, and
+    labelers as rather right than wrong; this tells the two sides apart.
     """
     split = {v: [v // 3**i % 3 for i in range(len(LABELERS))] for v in votes}
     personal = {v: (p.count(1) + 0.5) / (p.count(1) + p.count(2) + 1) for v, p in split.items()}
+    untold = {0, 3**list(LABELERS).index("length")}
+    personal |= {v: 0.0 for v in untold if v in votes}
+    # Counts that each vote starts with, by whether the number is personal.
+    before = {True: (1.0, 1.0, 0.1), False: (1.0, 0.1, 1.0)}
     total = sum(votes.values())
     for _ in range(rounds):
-        share = {True: 1.0 + sum(n * personal[v] for v, n in votes.items())}
-        share[False] = total + 2.0 - share[True]
-        chance = {(i, vote, side): (1 + sum(n * (personal[v] if side else 1 - personal[v]) for v, n in votes.items()
-                                            if split[v][i] == vote)) / (share[side] + 2)
+        share = {True: sum(before[True]) + sum(n * personal[v] for v, n in votes.items())}
+        share[False] = total + sum(before[True]) + sum(before[False]) - share[True]
+        chance = {(i, vote, side): (before[side][vote] + sum(n * (personal[v] if side else 1 - personal[v]) for v, n in votes.items()
+                                                           if split[v][i] == vote)) / share[side]
                   for i in range(len(LABELERS)) for vote in range(3) for side in (True, False)}
         for v, p in split.items():
+            if v in untold:
+                continue
             odds = math.log(share[True] / share[False]) + sum(
                 math.log(chance[i, vote, True] / chance[i, vote, False]) for i, vote in enumerate(p) if vote)
             personal[v] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
@@ -134,6 +143,37 @@ def _shape(span: Column) -> Column:
     return digits * 8 + separator * 2 + span["before"].rlike(r"[:=#]\s*$").cast("int")
 
 
+def _features(vote: int, shape: int) -> np.ndarray:
+    """Shape, calling code and words before a number as zeros and ones, and a constant."""
+    row = np.zeros(32 + 4 + 1 + 2 * 2 + 1)
+    row[[shape // 8, 32 + shape // 2 % 4, -1]] = 1
+    row[36] = shape % 2
+    for i, name in enumerate(("calling_code", "words_before")):
+        opinion = vote // 3**list(LABELERS).index(name) % 3
+        if opinion:
+            row[36 + 2 * i + opinion] = 1
+    return row
+
+
+def classify(seen: dict[tuple[int, int], int], personal: dict[int, float], rounds: int = 500) -> list[tuple[int, int]]:
+    """The combinations of votes and shape that a logistic regression takes for personal.
+
+    ``seen`` counts the combinations and ``personal`` has the probability for each
+    vote. Steps use an upper bound of the curvature, so that each one is an improvement.
+    """
+    if not seen:
+        return []
+    x = np.array([_features(*key) for key in seen])
+    n = np.array(list(seen.values()), dtype=float)
+    wanted = np.array([personal[vote] for vote, _ in seen])
+    step = np.linalg.inv((x.T * n / 4) @ x + np.eye(x.shape[1]))
+    weights = np.zeros(x.shape[1])
+    for _ in range(rounds):
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        weights += step @ (x.T @ (n * (wanted - chance)) - weights)
+    return [key for key, score in zip(seen, x @ weights) if score > 0]
+
+
 def scan_personal_data(docs: DataFrame) -> DataFrame:
     """Find the personal data of every document.
 
@@ -155,15 +195,10 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
     for r in seen:
         votes[r.vote] = votes.get(r.vote, 0) + r.n
     personal = estimate(votes)
-    shapes: dict[int, list[float]] = {}
-    for r in seen:
-        sums = shapes.setdefault(r.shape, [0.5, 1.0])
-        sums[0] += r.n * personal[r.vote]
-        sums[1] += r.n
-    taken = [shape for shape, (yes, n) in shapes.items() if yes / n >= 0.5]
+    taken = [vote * 256 + shape for vote, shape in classify({(r.vote, r.shape): r.n for r in seen}, personal)]
 
     spans = in_order(F.concat("base", F.transform(
-        F.filter("numbers", lambda s: s["shape"].isin(taken)),
+        F.filter("numbers", lambda s: (s["vote"] * 256 + s["shape"]).isin(taken)),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))))
     return rows.select(
         "doc_id", *[F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:4]],
