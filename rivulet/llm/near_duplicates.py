@@ -11,9 +11,11 @@ similarity of 0.75 about 2 pairs in 100,000 agree in no chunk.
 Candidates must also lie within a Hamming distance on a second signature of 512
 one-bit minima, and are then confirmed on the full shingle sets. Copies with equal sets are
 merged first. A bucket of similar documents is first joined with its smallest
-member only, which connects groups of near copies with as many pairs as members;
-then only buckets that still hold several components are joined pair by pair, and
-only across components, so that no link between components is lost.
+member only, which connects groups of near copies with as many pairs as members.
+What buckets with several components still leave to compare is narrowed by the
+shingles: of those that two components share, the rarest of each document must
+occur in the other one as well, so an edited copy meets the few documents with the
+same edits and not its whole group. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -97,6 +99,29 @@ def _near(similarity: float) -> Column:
     return (F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * similarity) & (distance <= limit)
 
 
+def _across(docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` from different components that can be similar enough.
+
+    ``docs`` has ``node, component, shingles``. Shingles are ordered by rarity. From
+    the first one that two documents share, both must have enough shingles left for
+    the intersection that the similarity asks for.
+    """
+    grams = docs.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("gram"))
+    shared = (grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("component").alias("low"),
+                                        F.max("component").alias("high"))
+              .where("low < high").select("gram", "holders"))
+    ranked = (grams.join(shared, "gram").groupBy("node", "component", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("grams"))
+              .select("node", "component", "n", F.size("grams").alias("size"), F.posexplode("grams").alias("at", "g"))
+              .select("node", "component", "n", F.col("g.gram").alias("gram"), (F.col("size") - F.col("at")).alias("left"))
+              .where(100 * F.col("left") >= percent * F.col("n")))
+    ranked = saved(ranked)
+    enough = F.least("x.left", "y.left") * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))
+    return (ranked.alias("x").join(ranked.alias("y"), F.expr(
+        "x.gram = y.gram and x.component < y.component") & enough)
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
@@ -151,10 +176,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_size: int = 5) -
               .select("key", "node", F.coalesce("component", "node").alias("component")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("key")
-    open_ = saved(placed.join(mixed, "key").join(sketches, "node"))
-    across = (open_.alias("x").join(open_.alias("y"), F.expr(
-        "x.key = y.key and x.component < y.component") & _near(percent / 100))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    open_ = placed.join(mixed, "key").select("node", "component").distinct()
+    across = _across(open_.join(sets, "node"), percent)
     more = saved(_confirmed(across, sets, percent))
     groups = connected_components(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
