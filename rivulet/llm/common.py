@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a DataFrame as Parquet below the shared checkpoint folder and read it again.
+
+    Takes less room than ``saved`` for long arrays, and later steps read only the
+    columns that they need.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def hash_set(hashes: DataFrame, bits: int = 1 << 21):
     """A fixed-size bit set of the 64-bit hashes in the only column of ``hashes``.
 

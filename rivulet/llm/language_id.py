@@ -160,7 +160,10 @@ def different_texts(labelled: DataFrame, sample: int, seed: int) -> tuple[list[s
     """
     key = F.xxhash64("text", F.lit(seed))
     order = Window.partitionBy("lang").orderBy("key")
-    ends = {r.lang: r.end for r in labelled.select("lang", key.alias("key")).distinct()
+    keys = labelled.select("lang", key.alias("key")).distinct()
+    # A language may hold most of the texts, so parts of its keys are ranked first.
+    part = Window.partitionBy("lang", F.pmod("key", F.lit(16))).orderBy("key")
+    ends = {r.lang: r.end for r in keys.withColumn("place", F.row_number().over(part)).where(F.col("place") <= sample)
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
             .groupBy("lang").agg(F.max("key").alias("end")).collect()}
     chosen = F.lit(False)
@@ -234,7 +237,7 @@ def predict(text: Column, languages: list[str], pieces: list[str], chances: np.n
             for some in _portions(texts):
                 words = [WORD.findall((t or "").lower()) for t in some]
                 for found, scores in zip(words, model.text_scores(words)):
-                    if not found or not languages:
+                    if not found:
                         rows.append(("und", 0.0))
                         continue
                     best = int(scores.argmax())
@@ -254,6 +257,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, model_path: str | N
     """
     pieces = vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     languages, chances = train(labelled, pieces)
+    if not languages:
+        return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
     found = docs.withColumn("_found", predict(F.col("text"), languages, pieces, chances))
     return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
 

@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import documents, saved
+from rivulet.llm.common import documents, saved, stored
 
 GROUP_PIECES = 4096
 # How byte-level BPE vocabularies split a text before merging.
@@ -55,21 +55,28 @@ def cut(length: int, most: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(at, most) for at in range(first, length, most)]
 
 
-def token_pieces(docs: DataFrame, vocabulary_path: str, most: int, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary_path: str, most: int, end_id: int = 0,
+                 with_ids: bool = False) -> DataFrame:
     """Tokenise documents, end each with ``end_id`` and cut it into pieces.
 
-    Returns ``doc_id, piece, start, length, ids_crc32``.
+    Returns ``doc_id, piece, start, length, ids_crc32``, and the token ids
+    themselves as ``ids`` if they are asked for.
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], dtype="<u4").tobytes()  # ids are little-endian 32-bit numbers
 
-    @F.pandas_udf("array<struct<start: long, length: long, ids_crc32: long>>")
+    def piece(ids: bytes, start: int, length: int) -> dict:
+        own = memoryview(ids)[4 * start:4 * (start + length)]
+        found = {"start": start, "length": length, "ids_crc32": zlib.crc32(own)}
+        return found | {"ids": np.frombuffer(own, dtype="<i4")} if with_ids else found
+
+    @F.pandas_udf(f"array<struct<start: long, length: long, ids_crc32: long{', ids: array<int>' * with_ids}>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(vocabulary.value)
         for texts in batches:
             yield pd.Series([
-                [{"start": a, "length": n, "ids_crc32": zlib.crc32(memoryview(ids)[4 * a:4 * (a + n)])}
+                [piece(ids, a, n)
                  for ids in (encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end,)
                  for a, n in cut(len(ids) // 4, most)]
                 for text in texts.fillna("")])
@@ -126,7 +133,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` needs a ``length`` from 1 to ``capacity``. Every row keeps its other
     columns. An empty table gives an empty result.
     """
-    pieces = saved(pieces.withColumn("slot", F.monotonically_increasing_id()))
+    pieces = stored(pieces.withColumn("slot", F.monotonically_increasing_id()))
     groups = max(1, round(pieces.count() / GROUP_PIECES))
 
     def first(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
@@ -150,15 +157,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return pieces.join(placed, "slot").drop("slot")
 
 
-def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
     """Tokenise and pack documents into sequences of at most ``capacity`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``. Returns one row per piece: ``doc_id,
-    piece, start, length, ids_crc32, sequence_id, offset``. A null or empty text is
-    one piece that holds only the end id. Repeated rows are packed once each.
+    piece, start, length, ids_crc32, sequence_id, offset``, and with ``with_ids`` the
+    token ids of the piece as ``ids``. A null or empty text is one piece that holds
+    only the end id. Repeated rows are packed once each. An empty table gives an
+    empty result.
     """
-    return pack(token_pieces(docs, vocabulary_path, capacity), capacity).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pack(token_pieces(docs, vocabulary_path, capacity, with_ids=with_ids), capacity).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids)
 
 
 def document_sequences(spark: SparkSession, base: str, vocabulary_path: str | None = None) -> DataFrame:
