@@ -25,24 +25,45 @@ from rivulet.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no letters, or no language more likely than not."""
+    """Drop documents whose language cannot be told: no letters, or no language more likely than not.
+
+    Languages are learned from the documents that name theirs; where none does, all
+    documents stay.
+    """
     prepare(spark)
-    found = identify_languages(docs.select(F.struct(*docs.columns).alias("doc"), "text"), docs)
+    labelled = docs.where("lang is not null and text is not null")
+    if labelled.isEmpty():
+        return docs
+    found = identify_languages(docs.select(F.struct(*docs.columns).alias("doc"), "text"), labelled)
     return found.where((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)).select("doc.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; documents without an id stay."""
+    """Keep one document of each group of near duplicates, and of rows that repeat an id and text.
+
+    Documents are told apart by id and text together, so ids may be null or repeated.
+    Texts without words are no duplicates of each other.
+    """
     prepare(spark)
-    dropped = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("doc"))
+    found = (near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text"))
+             .groupBy(F.col("doc_id").alias("key")).agg(F.first("kept").alias("kept"), F.count("*").alias("copies")))
+    single = keyed.join(found.where("not kept or copies > 1"), "key", "left_anti")
+    repeated = (keyed.join(found.where("kept and copies > 1"), "key", "left_semi")
+                .groupBy("key").agg(F.first("doc").alias("doc")))
+    return single.select("doc.*").union(repeated.select("doc.*"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats benchmark passages."""
-    found = contaminated_words(docs, read_table(spark, sf_dir, "benchmark"))
-    dropped = found.where(is_contaminated()).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents of which a twentieth or more repeats benchmark passages.
+
+    Texts are judged, not ids: rows that share an id may stay or go on their own.
+    """
+    keyed = docs.select(F.xxhash64("text").alias("key"), F.struct(*docs.columns).alias("doc"))
+    found = contaminated_words(keyed.select(F.col("key").alias("doc_id"), "doc.text"),
+                               read_table(spark, sf_dir, "benchmark"))
+    dropped = found.where(is_contaminated()).select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(dropped, "key", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +76,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 2048 tokens."""
+    """Pack the documents into sequences of at most 2048 tokens, with the token ids."""
     prepare(spark)
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
