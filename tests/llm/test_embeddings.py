@@ -94,7 +94,7 @@ def test_searches_skip_balls_outside_the_window():
     found, = searcher.best(query, np.ones(1000, dtype=bool), np.array([[-50.0, 50.0]]), 3)
     scores = points @ query
     assert sorted(scores[found]) == sorted(scores[scores <= 50])[-3:]
-    assert len(visited) < 0.5 * (radius > 0).sum()
+    assert len(visited) < 0.5 * searcher.covers.sum()
 
 
 def test_empty_tables(spark):
