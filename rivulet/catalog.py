@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans import (access, accounts, keyed, logs, lookups, patterns, scores, search, sessions, shop,
+from rivulet.plans import (access, accounts, keyed, logs, lookups, patterns, reports, scores, search, sessions, shop,
                            trades, traces)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -37,6 +37,10 @@ JOBS: dict[str, Job] = {
     "trade_sum_last3": trades.trade_sum_last3,
     "trade_sum_10s_range": trades.trade_sum_10s_range,
     "keyed_pairs_exploded": keyed.keyed_pairs_exploded,
+    "keyed_running_fold": keyed.keyed_running_fold,
+    "service_latency_daily": reports.service_latency_daily,
+    "category_purchase_funnel": reports.category_purchase_funnel,
+    "shop_daily_report": reports.shop_daily_report,
     "keyed_rolling_sum": keyed.keyed_rolling_sum,
     "keyed_rolling_max": keyed.keyed_rolling_max,
     "keyed_rolling_max_by": keyed.keyed_rolling_max_by,

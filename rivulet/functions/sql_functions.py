@@ -2,6 +2,7 @@
 
 * ``add_ints(a, b)``: a SQL function (its body is a Spark expression, so it runs
   in generated code like any built-in).
+* ``local_day(seconds, zone)`` and ``add_counts(a, b)``: SQL functions for reports.
 * ``split_words(text[, sep])``: a table function yielding ``(word, length)``
   rows. It is a Python UDTF, the slow path; jobs that split inside a plan use
   ``rivulet.functions.text.split_keep_inner`` with ``posexplode`` instead.
@@ -79,3 +80,15 @@ def register_sql_functions(spark: SparkSession) -> None:
     spark.udtf.register("split_words", udtf(SplitWords, returnType="word: string, length: int"))
     spark.udf.register("sum_avg", pandas_udf(sum_avg, "long"))
     spark.udf.register("add_with_offset", offset_adder(spark))
+
+
+def register_report_functions(spark: SparkSession) -> None:
+    """SQL functions that become part of the plan of the statements calling them.
+
+    ``local_day`` is the calendar date of epoch seconds in a time zone, whatever the
+    zone of the session.
+    """
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION add_counts(a BIGINT, b BIGINT) RETURNS BIGINT RETURN a + b")
+    spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION local_day(seconds BIGINT, zone STRING) RETURNS DATE
+        RETURN CAST(convert_timezone('UTC', zone, TIMESTAMP_NTZ '1970-01-01 00:00:00'
+                    + make_dt_interval(0, 0, 0, CAST(seconds AS DECIMAL(18, 6)))) AS DATE)""")

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from rivulet.session import ship_library
 
@@ -67,6 +68,31 @@ def fold_sorted_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     return ordered.mapInPandas(run, schema)
 
 
+def running_fold(df: DataFrame, key: str, order_cols: Sequence[str], value: str,
+                 step: Callable[[int, int], int], result: str = "folded") -> DataFrame:
+    """Add the running result of ``step(accumulator, value)`` over each key's rows in order.
+
+    The first row of a key has its own value. ``step`` may be any function, so the rows
+    of a key pass through one task one after the other; only the accumulator is kept
+    from one Arrow batch to the next, however many rows the key has. A null key is a
+    key of its own.
+    """
+    ship_library(df.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        started, last, total = False, None, 0
+        for pdf in batches:
+            totals = []
+            for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
+                total = step(total, v) if started and k == last else v
+                started, last = True, k
+                totals.append(total)
+            yield pdf.assign(**{result: pd.Series(totals, index=pdf.index, dtype="int64")})
+
+    schema = T.StructType([*df.schema.fields, T.StructField(result, T.LongType())])
+    return df.repartition(key).sortWithinPartitions(key, *order_cols).mapInPandas(run, schema)
+
+
 def group_starts(pdf: pd.DataFrame, group_cols: Sequence[str]) -> np.ndarray:
     """Boolean array: row starts a new group (rows sorted by group)."""
     starts = np.zeros(len(pdf), dtype=bool)

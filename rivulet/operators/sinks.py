@@ -62,15 +62,19 @@ class KeyedUpsertStore:
     the writes after it, so reading stays proportional to the live documents
     plus recent writes rather than to the whole history. With ``deletes_col``
     a latest document whose flag is false removes its key.
+
+    With ``delimited``, the schema of a document, the store is kept as headerless
+    text with ``|`` between the fields instead of Parquet.
     """
 
     def __init__(self, path: str, key_cols: Sequence[str], partition_cols: Sequence[str] = (),
-                 deletes_col: str | None = None):
+                 deletes_col: str | None = None, delimited: str | None = None):
         self.path = path.rstrip("/")
         self.snapshots = f"{self.path}_snapshots"
         self.key_cols = list(key_cols)
         self.partition_cols = list(partition_cols)
         self.deletes_col = deletes_col
+        self.delimited = delimited
 
     def _target(self, write_id: int) -> str:
         return f"{self.path}/write_id={int(write_id):020d}"
@@ -84,8 +88,41 @@ class KeyedUpsertStore:
         self._write(df, self._target(write_id))
 
     def _write(self, df: DataFrame, target: str) -> None:
-        (df.write.mode("overwrite").partitionBy(*self.partition_cols).parquet(target)
-         if self.partition_cols else df.write.mode("overwrite").parquet(target))
+        writer = df.write.mode("overwrite")
+        if self.partition_cols:
+            writer = writer.partitionBy(*self.partition_cols)
+        if self.delimited:
+            writer.options(**CSV_TEXT_OPTIONS).option("sep", "|").csv(target)
+        else:
+            writer.parquet(target)
+
+    def _load(self, spark: SparkSession, path: str) -> DataFrame:
+        if self.delimited:
+            return spark.read.schema(self.delimited).options(**CSV_TEXT_OPTIONS).option("sep", "|").csv(path)
+        return spark.read.parquet(path)
+
+    def exists(self, spark: SparkSession, before: int | None = None) -> bool:
+        """Whether a write, or one before ``before``, was finished."""
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path, "write_id=*/_SUCCESS")
+        found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+        ids = [int(status.getPath().getParent().getName().split("=", 1)[1]) for status in found]
+        return any(before is None or i < before for i in ids)
+
+    def add(self, df: DataFrame, totals: Sequence[str], write_id: int) -> None:
+        """Write documents whose ``totals`` are added to those of the same key so far.
+
+        ``df`` has one row for each key. Repeating ``write_id`` gives the same totals.
+        """
+        spark = df.sparkSession
+        if self.exists(spark, write_id):
+            keys = [*self.partition_cols, *self.key_cols]
+            old = self.read(spark, before=write_id).select(*[F.col(c).alias(f"_old_{c}") for c in [*keys, *totals]])
+            same = F.lit(True)
+            for k in keys:
+                same = same & F.col(k).eqNullSafe(F.col(f"_old_{k}"))
+            df = df.join(old, same, "left").select(*[
+                (F.col(c) + F.coalesce(f"_old_{c}", F.lit(0))).alias(c) if c in totals else c for c in df.columns])
+        self.upsert(df, write_id)
 
     def foreach_batch(self):
         """A ``foreachBatch`` function writing each micro-batch under its batch id."""
@@ -95,7 +132,7 @@ class KeyedUpsertStore:
 
         return write
 
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+    def _latest_snapshot(self, spark: SparkSession, before: int | None = None) -> int | None:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         root = jvm.org.apache.hadoop.fs.Path(self.snapshots)
@@ -105,15 +142,21 @@ class KeyedUpsertStore:
         ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
                if st.getPath().getName().startswith("upto=")
                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-        return max(ids) if ids else None
+        return max((i for i in ids if before is None or i < before), default=None)
+
+    def read(self, spark: SparkSession, deletes_col: str | None = None, before: int | None = None) -> DataFrame:
+        """Current documents: the latest write of every key.
 
-    def read(self, spark: SparkSession, deletes_col: str | None = None) -> DataFrame:
-        """Current documents: the latest write of every key."""
+        With ``before``, as they were before that write id: what a repeated batch has to
+        start from.
+        """
         deletes_col = deletes_col or self.deletes_col
-        upto = self._latest_snapshot(spark)
-        raw = spark.read.option("basePath", self.path).parquet(self.path)
+        upto = self._latest_snapshot(spark, before)
+        raw = self._load(spark, self.path)
+        if before is not None:
+            raw = raw.where(F.col("write_id") < before)
         if upto is not None:
-            snap = spark.read.parquet(f"{self.snapshots}/upto={upto:020d}").withColumn(
+            snap = self._load(spark, f"{self.snapshots}/upto={upto:020d}").drop(*[deletes_col] * bool(deletes_col)).withColumn(
                 "write_id", F.lit(upto).cast(raw.schema["write_id"].dataType))
             if deletes_col:
                 snap = snap.withColumn(deletes_col, F.lit(True))
@@ -128,5 +171,7 @@ class KeyedUpsertStore:
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Snapshot the current documents as of ``upto`` (all writes up to it)."""
-        current = self.read(spark).where(F.lit(True))
+        current = self.read(spark)
+        if self.deletes_col and self.delimited:  # text has its fields by position
+            current = current.withColumn(self.deletes_col, F.lit(True))
         self._write(current, f"{self.snapshots}/upto={int(upto):020d}")

@@ -12,11 +12,13 @@ Processing time is the line's recorded ``arrival_time`` so replays agree.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import keyed_pairs, split_keep_inner
-from rivulet.operators.grouped_fold import fold_sorted_groups
+from rivulet.operators.grouped_fold import fold_sorted_groups, running_fold
 from rivulet.operators.ordered import keyed_prefix, keyed_row_number, keyed_rows_frame
 from rivulet.operators.state_folds import fold_running_min_ttl
 from rivulet.operators.windows import Agg, gap_sessions, sliding_aggregate, tumbling_aggregate
@@ -93,6 +95,22 @@ def keyed_rolling_max_by(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rolling_max_by_of(_pairs(spark, sf_dir))
 
 
+def checksum_step(total: int, value: int) -> int:
+    """A checksum that changes when a pair is lost, doubled or swapped with another."""
+    return (31 * total + value) % 1_000_003
+
+
+def running_fold_of(pairs: DataFrame, step: Callable[[int, int], int] = checksum_step) -> DataFrame:
+    """Each key's values folded in arrival order by any step function, after every pair."""
+    return running_fold(pairs.select("line_id", "pos", "key", "value"), "key", ["line_id", "pos"], "value", step) \
+        .select("line_id", "pos", "key", "folded")
+
+
+def keyed_running_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running checksum of each key's values, to compare two copies of a stream."""
+    return running_fold_of(_pairs(spark, sf_dir))
+
+
 # -- count windows -------------------------------------------------------------
 
 def count_windows_of(pairs: DataFrame, size: int, block_lines: int = BLOCK_LINES) -> DataFrame:

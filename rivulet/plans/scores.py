@@ -74,6 +74,26 @@ def player_top3(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.sql(TOP_PLAYERS_SQL)
 
 
+def read_score_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(parsed records, quarantined lines) of headerless text files, one record a line."""
+    lines = spark.read.text(path).select(F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    parsed, quarantined = parse_score_lines_of(lines)
+    return parsed.drop("line_no"), quarantined.select("line")
+
+
+def career_report_of(records: DataFrame) -> DataFrame:
+    """Records, seasons, mean and best scores of each player.
+
+    Records that are equal in all fields count once. On ties the best season is the
+    first in code-point order.
+    """
+    best = F.min(F.struct((-F.col("scores")).alias("worst"), "season"))
+    return (records.select(*FIELDS).distinct().groupBy("player")
+            .agg(F.count("*").alias("records"), F.count_distinct("season").alias("seasons"), F.avg("scores").alias("mean_scores"),
+                 F.max("scores").alias("best_scores"), best.alias("_best"))
+            .select("player", "records", "seasons", "mean_scores", "best_scores", F.col("_best.season").alias("best_season")))
+
+
 _SCORE_PARSE_SQL = r"""
 WITH s AS (SELECT line_no, line, regexp_replace(line, ',+$', '') AS t FROM score_lines),
 a AS (SELECT line_no, line, CASE WHEN t = '' THEN []::VARCHAR[] ELSE
@@ -96,3 +116,7 @@ SELECT row_number() OVER (ORDER BY num DESC, player)::INTEGER AS rank, player, n
 """
 SCORE_LINES_QUARANTINE_SQL = _SCORE_PARSE_SQL + """
 SELECT line_no, line FROM score_lines WHERE line_no NOT IN (SELECT line_no FROM v)"""
+PLAYER_CAREER_REPORT_SQL = _SCORE_PARSE_SQL + """,
+r AS (SELECT DISTINCT * EXCLUDE (line_no, line) FROM v)
+SELECT player, count(*) AS records, count(DISTINCT season) AS seasons, avg(scores) AS mean_scores, max(scores) AS best_scores,
+       (list(season ORDER BY scores DESC, season))[1] AS best_season FROM r GROUP BY player"""

@@ -32,6 +32,8 @@ SCHEMAS = {
         "event_seq BIGINT, stream_id BIGINT, id INT, name STRING, is_sub BOOLEAN, volume DOUBLE, "
         "event_time TIMESTAMP"),
     "session_events": "arrival_seq BIGINT, key STRING, value STRING, ts BIGINT",
+    "access_arrivals": "read_seq BIGINT, read_at TIMESTAMP, region STRING, user_id STRING, access_time BIGINT",
+    "key_directory": "key STRING, title STRING, owner STRING, priority INT",
 }
 
 

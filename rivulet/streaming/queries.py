@@ -9,16 +9,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.streaming import jobs
+from rivulet.streaming import hot_items, jobs, region_windows, trade_averages
 from rivulet.streaming.sources import table_stream
 
 
 def hot_items_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Top three items of every 60/5-minute window that a zero-delay watermark closed."""
+    """Top three items of every 60/5-minute window, from clicks that stream in."""
     root = jobs.scratch_folder(spark, "hot-items")
-    q = jobs.start_hot_items(table_stream(spark, sf_dir, "user_behavior"), f"{root}/out", f"{root}/ck")
-    q.awaitTermination()
-    return jobs.read_hot_items(spark, f"{root}/out")
+    items = hot_items.HotItems(spark, f"{root}/out")
+    hot_items.start_complete_hot_items(table_stream(spark, sf_dir, "user_behavior"), items, f"{root}/ck").awaitTermination()
+    return items.result()
+
+
+def region_windows_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accesses per region in tumbling, sliding, session and processing-day windows."""
+    root = jobs.scratch_folder(spark, "region-windows")
+    windows = region_windows.RegionWindows(spark, f"{root}/out")
+    region_windows.start_region_windows(table_stream(spark, sf_dir, "access_arrivals"), windows, f"{root}/ck").awaitTermination()
+    return windows.result()
+
+
+def trade_moving_average_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every trade with the sum and weighted average over it and the two before it."""
+    root = jobs.scratch_folder(spark, "trade-averages")
+    averages = trade_averages.MovingAverages(spark, f"{root}/out")
+    trade_averages.start_moving_averages(table_stream(spark, sf_dir, "trades"), averages, f"{root}/ck").awaitTermination()
+    return averages.result()
 
 
 def running_count_state_lookup(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:

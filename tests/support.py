@@ -13,7 +13,7 @@ import duckdb
 TABLES = [
     "user_behavior", "access_log", "span_messages", "archived_spans", "search_responses",
     "log_messages", "capital_accounts", "score_lines", "trades", "keyed_lines",
-    "pattern_events", "session_events",
+    "pattern_events", "session_events", "access_arrivals", "key_directory",
 ]
 
 

@@ -31,7 +31,9 @@ def test_unordered_lookup_gives_the_same_rows(spark):
 
 
 def test_key_lookup_job(spark):
-    lines = spark.createDataFrame([(1, None, " Alpha-1,beta-2"), (2, None, None)],
+    lines = spark.createDataFrame([(1, None, "alpha-1,beta-2,alpha-3"), (2, None, None)],
                                   "line_id bigint, arrival_time timestamp, line string")
-    out = {(r.key, r.lookup_value) for r in lookups.key_lookup_of(lines).collect()}
-    assert out == {(" Alpha", "alpha"), ("beta", "beta")}
+    directory = spark.createDataFrame([("alpha", "A", None, 1), ("ALPHA", "B", "x", 2), ("gamma", "C", "y", 3)],
+                                      "key string, title string, owner string, priority int")
+    out = sorted((r.pos, r.key, r.title, r.priority, r.found) for r in lookups.key_lookup_of(lines, directory).collect())
+    assert out == [(1, "alpha", "A", 1, True), (2, "beta", None, None, False), (3, "alpha", "A", 1, True)]
