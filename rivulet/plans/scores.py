@@ -117,6 +117,6 @@ SELECT row_number() OVER (ORDER BY num DESC, player)::INTEGER AS rank, player, n
 SCORE_LINES_QUARANTINE_SQL = _SCORE_PARSE_SQL + """
 SELECT line_no, line FROM score_lines WHERE line_no NOT IN (SELECT line_no FROM v)"""
 PLAYER_CAREER_REPORT_SQL = _SCORE_PARSE_SQL + """,
-r AS (SELECT DISTINCT * EXCLUDE (line_no, line) FROM v)
+r AS (SELECT DISTINCT * EXCLUDE (line_no) FROM v)
 SELECT player, count(*) AS records, count(DISTINCT season) AS seasons, avg(scores) AS mean_scores, max(scores) AS best_scores,
        (list(season ORDER BY scores DESC, season))[1] AS best_season FROM r GROUP BY player"""
