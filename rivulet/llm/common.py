@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,31 @@ def gram_hash(tokens: Column, start: Column, length: int) -> Column:
     return F.xxhash64(*[F.get(tokens, start + k) for k in range(length)])
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], block: int = 64) -> Column:
+    """Running totals of an array of numbers.
+
+    Appending to an array copies it, so totals are built in blocks and then carried
+    from block to block. This keeps the cost close to the length of the array.
+    """
+    def totals(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast("array<int>"), lambda done, x: F.concat(
+            done, F.array(F.coalesce(combine(F.get(done, F.size(done) - 1), x), x))))
+
+    def carried(blocks: Column) -> Column:
+        ends = totals(F.transform(blocks, lambda b: F.get(b, F.size(b) - 1)))
+        return bound(ends, lambda carry: F.flatten(F.transform(blocks, lambda b, i: bound(
+            F.get(carry, i - 1), lambda c: F.transform(b, lambda x: F.coalesce(combine(c, x), x))))))
+
+    return bound(values, lambda all_: bound(
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size(all_) - 1, F.lit(0)), F.lit(block)),
+                    lambda i: totals(F.slice(all_, i + 1, F.lit(block)))), carried))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write a DataFrame to the shared checkpoint folder and continue from there."""
     checkpoint_dir(df.sparkSession)
@@ -93,6 +120,30 @@ def hash_set(hashes: DataFrame, bits: int = 1 << 21):
     return contains
 
 
+def exact_hash_set(hashes: DataFrame, bits: int = 1 << 22) -> Callable[[Column], Column]:
+    """A set of 64-bit hashes without false members, for use in filters.
+
+    The hashes themselves are sent to every task, 8 bytes each, so their number must
+    be bounded. The bit set sorts out most others first; the rest are looked up among
+    the few members that share their last bits.
+    """
+    maybe = hash_set(hashes, bits)
+    members = np.sort(np.array([row[0] for row in hashes.collect()], dtype=np.int64))
+    slots = 1 << max(len(members) - 1, 1).bit_length()
+    slot = members & (slots - 1)
+    array = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+    table = array(members[np.argsort(slot, kind="stable")]) if len(members) else F.array().cast("array<bigint>")
+    starts = array(np.searchsorted(np.sort(slot), np.arange(slots + 1)))
+
+    def contains(value: Column) -> Column:
+        at = value.bitwiseAND(F.lit(slots - 1)).cast("int")
+        first, last = F.get(starts, at), F.get(starts, at + 1)
+        same = F.exists(F.when(last > first, F.sequence(first, last - 1)), lambda i: F.get(table, i.cast("int")) == value)
+        return maybe(value) & F.coalesce(same, F.lit(False))
+
+    return contains
+
+
 def span_text(spans: Column) -> Column:
     """``kind:start:end`` of every span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(

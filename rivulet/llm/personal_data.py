@@ -1,23 +1,26 @@
-"""Personal data: fixed patterns, plus numbers judged by weakly supervised labelers.
+"""Personal data: fixed patterns, plus candidates judged by weakly supervised labelers.
 
 Four patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Other long numbers may be personal too (identity, account or local phone numbers)
-or not (prices, dates, versions). Several simple labelers vote on each: patterns, a
-gazetteer of calling codes, and words before the number. Expectation-maximisation
-estimates from their agreement how reliable each labeler is, and how likely each
-number is personal. From these probabilities a classifier over the number's shape,
-the words before it and the gazetteer is trained, which decides on each number.
+Other places may be personal too: long numbers (identity, account or local phone
+numbers, or else prices and versions), dates (of birth, or of anything else), street
+addresses and names. Several simple labelers vote on each: patterns, a gazetteer of
+calling codes, street words and given names, and the words before the place.
+Expectation-maximisation estimates from their agreement how reliable each labeler
+is, and how likely each candidate is personal. From these probabilities a classifier
+over the candidate's shape, the words before it and the gazetteer is trained for each
+kind, which decides on each candidate.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import documents, saved, span_text
+from rivulet.llm.common import bound, documents, running, saved, span_text
 
 LOCAL = "[A-Za-z0-9._%+-]"
 # Possessive quantifiers and look-behinds give the same matches as plain ones here,
@@ -27,32 +30,90 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 NUMBER = r"(?<![A-Za-z0-9.+_-])[0-9](?:[\x20./-]?[0-9]){6,}+(?![A-Za-z_@])"
-KINDS = ("email", "ip", "card", "phone", "number")
+# Given names that are common in English, German, French or Spanish.
+GIVEN_NAMES = """
+    Alexander Alice Amanda Amy Ana Andrea Andreas Andrew Angela Anna Anne Anthony Antonio Barbara Benjamin Brian
+    Carlos Carmen Catherine Charles Charlotte Christian Christine Christopher Claudia Daniel David Deborah Dennis
+    Donald Dorothy Edward Elena Elizabeth Emily Emma Eric Francisco Frank Gabriel George Hannah Hans Heather Helen
+    Helga Isabel Jack Jacob James Jan Jason Javier Jean Jennifer Jessica Johann John Jonathan Jorge Jose Joseph
+    Joshua Juan Julia Julie Karen Karl Katharina Kevin Klaus Larry Laura Linda Lisa Louis Lucas Luis Manuel Margaret
+    Maria Marie Mark Martin Mary Matthew Melissa Michael Michelle Miguel Monika Nancy Nicolas Nicole Olivia Pablo
+    Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Rachel Rebecca Richard Robert Ruth Samuel Sandra Sarah
+    Sofia Sophie Stefan Stephanie Stephen Steven Susan Thomas Timothy Ursula Victoria Walter William Wolfgang""".split()
+# Words for streets; the second group also has other meanings.
+STREET_WORDS = "Street|Avenue|Road|Lane|Boulevard|rue|calle|avenida"
+OTHER_STREET_WORDS = "St|Ave|Rd|Drive|Court|Place|Square|Way|Park|place"
+GERMAN_STREET = r"(?:stra(?:ß|ss)e|gasse|allee|weg|platz)"
+# Capitalised words that precede a name or begin a sentence, but are no part of a name.
+NO_NAME = "The|This|That|These|In|On|At|For|And|But|If|When|Call|Dear|Contact|Mr|Mrs|Ms|Dr|Herr|Frau|Madame|Monsieur|Der|Die|Das|Le|La|Les|El|Los"
+
+WORD = r"\p{Lu}\p{Ll}++"
+DATE = r"(?:[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2})(?![0-9./-]*[0-9])"
+ADDRESS = (rf"[0-9]{{1,5}}[a-z]?,?\x20(?:(?:{WORD}\x20){{1,3}}(?:{STREET_WORDS}|{OTHER_STREET_WORDS})"
+           rf"|(?:rue|avenue|boulevard|place)(?:\x20\p{{L}}++){{1,3}})(?!\p{{L}})")
+LOCAL_ADDRESS = rf"(?:\p{{Lu}}\p{{Ll}}+{GERMAN_STREET}|(?:Calle|Avenida|Via)\x20{WORD})\x20[0-9]{{1,4}}(?![0-9])"
+NAME = rf"(?!(?:{NO_NAME})\x20){WORD}(?:[\x20-]{WORD}){{1,2}}+(?!\p{{L}})"
+# The first that fits at a place counts, so candidates never overlap.
+CANDIDATE = rf"(?<![\p{{L}}0-9.+_-])(?:{DATE}|{ADDRESS})|{NUMBER}|(?<!\p{{L}})(?:{LOCAL_ADDRESS}|{NAME})"
+KINDS = ("email", "ip", "card", "phone", "number", "date", "address", "name")
+JUDGED = KINDS[4:]
 
 CALLING_CODES = ("001", "0033", "0034", "0039", "0041", "0043", "0044", "0049")
-PERSONAL_CUES = r"(?i)(phone|tel|mobile|call|fax|ssn|passport|account|konto|telefon|compte|carte|tarjeta|cuenta|card|contact)[^0-9A-Za-z]{0,4}$"
-OTHER_CUES = r"(?i)(isbn|issn|version|page|order|invoice|price|total|token|hash|id|no|nr|year)[^0-9A-Za-z]{0,4}$"
+# Words right before a candidate that speak for and against it.
+CUES = {
+    "number": ("phone|tel|mobile|call|fax|ssn|passport|account|konto|telefon|compte|carte|tarjeta|cuenta|card|contact",
+               "isbn|issn|version|page|order|invoice|price|total|token|hash|id|no|nr|year"),
+    "date": ("born|birth|birthday|dob|geboren|geb|née?|née? le|nacid[oa]|nacid[oa] el",
+             "on|from|until|since|updated|published|released|version|date|am|vom|le|el"),
+    "address": ("at|address|home|lives|wohnt|wohnhaft|adresse|habite|dirección|vive", "page|chapter|figure|table|version|no"),
+    "name": ("mr|mrs|ms|dr|herr|frau|madame|monsieur|señora?|name|name is|dear|contact|by|from|patient|heiße|appelle|llamo",
+             "the|in|of|at|university|company|der|die|das|la|les|los"),
+}
 SPAN = "struct<kind: string, start: int, end: int, found: string, before: string>"
 
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
     """All matches of a pattern with their places in code points.
 
-    The texts between the matches give the places: each match begins where the
-    lengths of all parts before it end.
+    The texts between the matches give the places: each match ends where the
+    lengths of all parts up to it end.
     """
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern)
-    start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(state: Column, part: Column) -> Column:
-        at = state["end"] + F.char_length(part["between"])
-        end = at + F.char_length(part["found"])
-        return F.struct(end.alias("end"), F.concat(state["spans"], F.array(F.struct(
-            F.lit(kind).alias("kind"), at.alias("start"), end.alias("end"), part["found"].alias("found"),
-            F.right(part["between"], F.lit(24)).alias("before")))).alias("spans"))
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: F.char_length(p["between"]) + F.char_length(p["found"])), lambda a, b: a + b)
+        return F.zip_with(parts, ends, lambda p, end: F.struct(
+            F.lit(kind).alias("kind"), (end - F.char_length(p["found"])).alias("start"), end.alias("end"),
+            p["found"].alias("found"), F.right(p["between"], F.lit(24)).alias("before")))
+
+    return bound(F.filter(F.arrays_zip(found.alias("found"), between.alias("between")), lambda p: p["found"].isNotNull()), placed)
+
+
+def candidates(text: Column) -> Column:
+    """Numbers, dates, addresses and names that may be personal."""
+    kind = lambda s: F.when(~s["found"].rlike("[0-9]"), "name").when(s["found"].rlike(r"\p{L}"), "address") \
+        .when(s["found"].rlike(f"^{DATE}$"), "date").otherwise("number")
+    return F.transform(matches(text, CANDIDATE, ""), lambda s: s.withField("kind", kind(s)))
 
-    parts = F.filter(F.arrays_zip(found.alias("found"), between.alias("between")), lambda p: p["found"].isNotNull())
-    return F.aggregate(parts, start, step)["spans"]
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others, by start.
+
+    In the order of all starts, a span is free where no other one before it ends
+    behind its start and the next other one starts behind its end.
+    """
+    marks = F.array_sort(F.concat(*[F.transform(side, lambda s: F.struct(
+        s["start"].alias("start"), F.lit(own).alias("own"), s.alias("span"))) for own, side in ((0, others), (1, spans))]))
+
+    def free(all_: Column) -> Column:
+        ends = running(F.transform(all_, lambda m: F.when(m["own"] == 0, m["span"]["end"]).otherwise(0)), F.greatest)
+        starts = F.reverse(running(F.reverse(F.transform(
+            all_, lambda m: F.when(m["own"] == 0, m["start"]).otherwise(2**31 - 1))), F.least))
+        kept = F.filter(F.arrays_zip(all_.alias("mark"), ends.alias("before"), starts.alias("after")), lambda x: (
+            x["mark"]["own"] == 1) & (x["before"] <= x["mark"]["start"]) & (x["after"] >= x["mark"]["span"]["end"]))
+        return F.transform(kept, lambda x: x["mark"]["span"])
+
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(bound(marks, free))
 
 
 def _digits(span: Column) -> Column:
@@ -93,14 +154,34 @@ def in_order(spans: Column) -> Column:
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
+def _cue(s: Column) -> Column:
+    """Whether the words before a candidate speak for (1) or against it (2)."""
+    vote = F.lit(0)
+    for kind, sides in CUES.items():
+        # Short words of other kinds than numbers count only as whole words.
+        start = "" if kind == "number" else r"(?<!\p{L})"
+        personal, other = (s["before"].rlike(rf"(?i){start}(?:{words})[^0-9\p{{L}}]{{0,4}}$") for words in sides)
+        vote = F.when(s["kind"] == kind, F.when(personal, 1).when(other, 2).otherwise(0)).otherwise(vote)
+    return vote
+
+
+def _known(s: Column) -> Column:
+    """Whether the gazetteer has a part of the candidate."""
+    return F.when(s["kind"] == "number", _digits(s).rlike(f"^(?:{'|'.join(CALLING_CODES)})")) \
+        .when(s["kind"] == "address", s["found"].rlike(rf"(?i)(?<!\p{{L}})(?:{STREET_WORDS})(?!\p{{L}})|{GERMAN_STREET}\x20|^Via\x20")) \
+        .when(s["kind"] == "name", s["found"].rlike(rf"(?<!\p{{L}})(?:{'|'.join(GIVEN_NAMES)})(?!\p{{L}})")).otherwise(False)
+
+
 # Each labeler says 1 (personal), 2 (something else) or 0 (no opinion).
 LABELERS = {
     "grouped_identity": lambda s: F.when(s["found"].rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), 1).otherwise(0),
-    "date_or_decimal": lambda s: F.when(s["found"].rlike(
-        r"^(?:(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}.*|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}|[0-9]+\.[0-9]+)$"), 2).otherwise(0),
-    "calling_code": lambda s: F.when(_digits(s).rlike(f"^(?:{'|'.join(CALLING_CODES)})"), 1).otherwise(0),
-    "words_before": lambda s: F.when(s["before"].rlike(PERSONAL_CUES), 1).when(s["before"].rlike(OTHER_CUES), 2).otherwise(0),
-    "length": lambda s: F.when(F.char_length(_digits(s)) > 19, 2).when(F.char_length(_digits(s)).between(9, 12), 1).otherwise(0),
+    "other_use": lambda s: F.when((s["kind"] == "number") & s["found"].rlike(
+        r"^(?:(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}.*|[0-9]+\.[0-9]+)$"), 2)
+        .when((s["kind"] == "name") & s["found"].rlike(r"^(\p{L}+)[\x20-]\1(?!\p{L})"), 2).otherwise(0),
+    "gazetteer": lambda s: F.when(_known(s), 1).otherwise(0),
+    "words_before": _cue,
+    "length": lambda s: F.when(s["kind"] != "number", 0).when(F.char_length(_digits(s)) > 19, 2)
+        .when(F.char_length(_digits(s)).between(9, 12), 1).otherwise(0),
 }
 
 
@@ -110,14 +191,14 @@ def estimate(votes: dict[int, int], rounds: int = 30) -> dict[int, float]:
     ``votes`` counts the combinations, written as numbers to base 3; there are at
     most 3 to the number of labelers. Expectation-maximisation alternates between
     the labelers' reliabilities and these probabilities, from a majority vote.
-    Numbers of which at most the length speaks for it count as not personal, and
+    Candidates of which at most the length speaks for it count as not personal, and
     labelers as rather right than wrong; this tells the two sides apart.
     """
     split = {v: [v // 3**i % 3 for i in range(len(LABELERS))] for v in votes}
     personal = {v: (p.count(1) + 0.5) / (p.count(1) + p.count(2) + 1) for v, p in split.items()}
     untold = {0, 3**list(LABELERS).index("length")}
     personal |= {v: 0.0 for v in untold if v in votes}
-    # Counts that each vote starts with, by whether the number is personal.
+    # Counts that each vote starts with, by whether the candidate is personal.
     before = {True: (1.0, 1.0, 0.1), False: (1.0, 0.1, 1.0)}
     total = sum(votes.values())
     for _ in range(rounds):
@@ -144,11 +225,11 @@ def _shape(span: Column) -> Column:
 
 
 def _features(vote: int, shape: int) -> np.ndarray:
-    """Shape, calling code and words before a number as zeros and ones, and a constant."""
+    """Shape, gazetteer and words before a candidate as zeros and ones, and a constant."""
     row = np.zeros(32 + 4 + 1 + 2 * 2 + 1)
     row[[shape // 8, 32 + shape // 2 % 4, -1]] = 1
     row[36] = shape % 2
-    for i, name in enumerate(("calling_code", "words_before")):
+    for i, name in enumerate(("gazetteer", "words_before")):
         opinion = vote // 3**list(LABELERS).index(name) % 3
         if opinion:
             row[36 + 2 * i + opinion] = 1
@@ -178,28 +259,37 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
     """Find the personal data of every document.
 
     ``docs`` needs ``doc_id`` and ``text``. Returns one row per input row with the
-    count of each pattern, a digest of their spans, and all spans including
-    numbers that the trained classifier takes for personal. Those never overlap a
-    pattern's span. Null and empty texts have no spans.
+    count of each pattern, a digest of their spans, and all spans including the
+    numbers, dates, addresses and names that the trained classifiers take for
+    personal. Those never overlap a pattern's span. Null and empty texts have no
+    spans, and an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
-    base = docs.select("doc_id", pattern_spans(text).alias("base"), matches(text, NUMBER, "number").alias("numbers"))
-    free = F.filter("numbers", lambda n: ~F.exists("base", lambda b: (b["start"] < n["end"]) & (n["start"] < b["end"])))
+    base = docs.select("doc_id", pattern_spans(text).alias("base"), candidates(text).alias("judged"))
     vote = lambda s: sum((rule(s) * 3**i for i, rule in enumerate(LABELERS.values())), F.lit(0))
-    rows = saved(base.select("doc_id", in_order(F.col("base")).alias("base"), F.transform(free, lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-        vote(s).alias("vote"), _shape(s).alias("shape"))).alias("numbers")))
-
-    seen = rows.select(F.explode("numbers").alias("s")).groupBy("s.vote", "s.shape").agg(F.count("*").alias("n")).collect()
-    votes: dict[int, int] = {}
-    for r in seen:
-        votes[r.vote] = votes.get(r.vote, 0) + r.n
-    personal = estimate(votes)
-    taken = [vote * 256 + shape for vote, shape in classify({(r.vote, r.shape): r.n for r in seen}, personal)]
-
-    spans = in_order(F.concat("base", F.transform(
-        F.filter("numbers", lambda s: (s["vote"] * 256 + s["shape"]).isin(taken)),
-        lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))))
+    rows = saved(base.select("doc_id", in_order(F.col("base")).alias("base"), F.transform(
+        apart_from(F.col("judged"), F.col("base")), lambda s: F.struct(
+            s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+            vote(s).alias("vote"), _shape(s).alias("shape"))).alias("judged")))
+
+    # One row for each kind, combination of votes and shape: at most 4 * 3^5 * 256, and a few hundred in practice.
+    counts = rows.select(F.explode("judged").alias("s")).groupBy("s.kind", "s.vote", "s.shape").agg(F.count("*").alias("n")).collect()
+    taken = {}
+    for kind in JUDGED:
+        seen = {(r.vote, r.shape): r.n for r in counts if r.kind == kind}
+        votes: Counter[int] = Counter()
+        for (combination, _), n in seen.items():
+            votes[combination] += n
+        taken[kind] = [combination * 256 + shape for combination, shape in classify(seen, estimate(votes))]
+
+    def is_personal(s: Column) -> Column:
+        result = F.lit(False)
+        for kind, codes in taken.items():
+            result = F.when(s["kind"] == kind, (s["vote"] * 256 + s["shape"]).isin(codes)).otherwise(result)
+        return result
+
+    spans = in_order(F.concat("base", F.transform(F.filter("judged", is_personal), lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))))
     return rows.select(
         "doc_id", *[F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:4]],
         F.sha2(span_text(F.col("base")), 256).alias("base_sha256"), span_text(spans).alias("spans"))
