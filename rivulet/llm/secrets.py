@@ -5,8 +5,8 @@ strings. A second search finds secrets without a telling context: over every lon
 unbroken string a window slides character by character and its Shannon entropy is
 kept up to date from the counts of the character that enters and the one that
 leaves. Hex digits and the base-64 alphabet have their own window and threshold.
-Known harmless strings are let through, but not what stands beside them in a path
-or an assignment.
+Known harmless strings are let through, but not what stands beside them in a path,
+an assignment or a compound name.
 """
 
 from __future__ import annotations
@@ -33,10 +33,10 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Character class: its members, the window width and the bits per character that
 # random strings of the class reach and words, numbers and paths do not.
 CLASSES = ((re.compile(r"[0-9A-Fa-f]{20,}"), 20, 3.0), (CANDIDATE, 20, 3.8))
-PART = re.compile(r"[^/=]+")
-# Strings, or parts of them between "/" and "=", that look random but are no secrets:
-# UUIDs, placeholders and the key that the AWS manuals show.
-ALLOWED = (r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}", r"[^/=]*(?i:example|placeholder|changeme)[^/=]*",
+PART, WORD = re.compile(r"[^/=]+"), re.compile(r"[^/=_-]+")
+# Strings, or parts and words of them, that look random but are no secrets: UUIDs,
+# placeholders and the key that the AWS manuals show.
+ALLOWED = (r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}", r"[^/=_-]*(?i:example|placeholder|changeme)[^/=_-]*",
            r"(?:[A-Za-z_]*=)?wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY")
 
 
@@ -73,14 +73,20 @@ def dense_windows(text: str, width: int, threshold: float) -> Iterator[tuple[int
 
 
 def not_allowed(text: str, allowed: re.Pattern) -> Iterator[tuple[int, str]]:
-    """What is left of an unbroken string without its harmless parts, with the places."""
+    """What is left of an unbroken string without its harmless parts, with the places.
+
+    Parts stand between "/" and "="; where a whole part is not harmless, single words
+    between "_" and "-" may be.
+    """
     if allowed.fullmatch(text):
         return
     start = 0
     for part in PART.finditer(text):
-        if allowed.fullmatch(part[0]):
-            yield start, text[start:part.start()]
-            start = part.end()
+        pieces = [part] if allowed.fullmatch(part[0]) else WORD.finditer(text, *part.span())
+        for piece in pieces:
+            if allowed.fullmatch(piece[0]):
+                yield start, text[start:piece.start()]
+                start = piece.end()
     yield start, text[start:]
 
 
@@ -140,7 +146,8 @@ def scan_secrets(docs: DataFrame, allowed: Iterable[str] = ALLOWED) -> DataFrame
     ``docs`` needs ``doc_id`` and ``text``. Returns one row per input row with the
     counts of the three patterns, a digest of their spans, and all spans including
     the ``entropy`` ones, which are reported only where no pattern covers them. A
-    null or empty text has no spans. Rows are independent of each other.
+    null or empty text has no spans, and an empty table gives an empty result. Rows
+    are independent of each other.
     """
     spans = docs.select("doc_id", secret_spans(F.col("text"), allowed).alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
