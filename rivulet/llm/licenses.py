@@ -19,20 +19,43 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 # Notices as their licences word them, with phrases that a copy must contain.
 TEMPLATES = {
+    "agpl-notice": ("this program is free software you can redistribute it and or modify it under the terms of the"
+                    " gnu affero general public license as published by the free software foundation",
+                    ["gnu affero general public license"]),
     "apache-2.0": ("licensed under the apache license version 2 0 you may not use this file except in compliance"
                    " with the license", ["apache license"]),
     "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided"
             " that the following conditions are met", ["redistribution and use"]),
     "cc-by-4.0": ("this work is licensed under a creative commons attribution 4 0 international license",
-                  ["creative commons attribution"]),
+                  ["creative commons attribution", "attribution 4 0"]),
+    "cc-by-sa-4.0": ("this work is licensed under a creative commons attribution sharealike 4 0 international license",
+                     ["creative commons attribution sharealike"]),
+    "bsl-1.0": ("permission is hereby granted free of charge to any person or organization obtaining a copy of the"
+                " software and accompanying documentation covered by this license",
+                ["any person or organization obtaining"]),
+    "epl-2.0": ("this program and the accompanying materials are made available under the terms of the eclipse public"
+                " license 2 0", ["eclipse public license"]),
     "gpl-notice": ("this program is free software you can redistribute it and or modify it under the terms of the"
                    " gnu general public license as published by the free software foundation",
-                   ["free software", "general public license"]),
+                   ["free software", "gnu general public license"]),
+    "isc": ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
+            " granted provided that the above copyright notice and this permission notice appear in all copies",
+            ["for any purpose with or without fee"]),
+    "lgpl-notice": ("this library is free software you can redistribute it and or modify it under the terms of the"
+                    " gnu lesser general public license as published by the free software foundation",
+                    ["gnu lesser general public license"]),
     "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software and"
-            " associated documentation files", ["permission is hereby granted"]),
+            " associated documentation files the software to deal in the software without restriction including without"
+            " limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the"
+            " software", ["permission is hereby granted", "associated documentation files"]),
     "mit-reference": ("released under the mit license", ["mit license"]),
     "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0",
                 ["mozilla public license"]),
+    "unlicense": ("this is free and unencumbered software released into the public domain",
+                  ["free and unencumbered software"]),
+    "zlib": ("this software is provided as is without any express or implied warranty in no event will the authors be"
+             " held liable for any damages arising from the use of this software",
+             ["in no event will the authors be held liable"]),
 }
 # Words too common in prose to point at a licence.
 COMMON = set("a and any are as by can for in is it may not of or that the this to under use with you".split())
@@ -113,7 +136,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, list[str]]] =
     number of words, the number of phrase places with the first and last of them,
     the labels of the phrases, all labels, and as ``score`` the share of a notice's
     rare words that agree on its place, or 1 where a phrase was found. Null and
-    empty texts have no words and no labels.
+    empty texts have no words and no labels; an empty table gives an empty result.
     """
     postings = index(templates)
     telling = sorted({w for entry in postings.values() for w in entry})
