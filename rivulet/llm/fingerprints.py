@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import NON_WORD, documents, hash_set, words
+from rivulet.llm.common import NON_WORD, documents, exact_hash_set, saved, words
 
 # A term belongs to a subset where so many bits of its hash, from a first one on, are 0.
 # Dense subsets tell small edits and short texts, sparse ones large edits of long texts:
@@ -34,11 +34,11 @@ def band_terms(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_S
 
 
 def nested_hashes(terms: Column, first: int, bits: tuple[int, ...]) -> Column:
-    """Hashes of the subsets that start at one bit; each lies within the one before."""
+    """16-bit hashes of the subsets that start at one bit; each lies within the one before."""
     some = F.filter(terms, lambda h: F.shiftright(h, first).bitwiseAND(F.lit((1 << bits[0]) - 1)) == 0)
 
     def hashed(subset: Column) -> Column:
-        own = F.array(F.when(F.size(subset) > 0, F.xxhash64(subset)))
+        own = F.array(F.when(F.size(subset) > 0, F.xxhash64(subset).bitwiseAND(F.lit(0xFFFF))))
         return F.concat(own, nested_hashes(subset, first, bits[1:])) if bits[1:] else own
 
     # The one-element array binds the subset to a name, so that it is computed once.
@@ -53,9 +53,9 @@ def hashes(text: Column, in_band) -> Column:
 
 
 def fingerprint(text: Column, parts: Column) -> Column:
-    """The hashes as text; a text without any term of the lexicon is its own hash."""
+    """The hashes as text, four digits each; a text without any term of the lexicon is its own hash."""
     return F.when(F.exists(parts, lambda p: p.isNotNull()),
-                  F.array_join(F.transform(parts, lambda p: F.lower(F.hex(p))), ",", "-")) \
+                  F.array_join(F.transform(parts, lambda p: F.lower(F.lpad(F.hex(p), 4, "0"))), "", "----")) \
         .otherwise(F.concat(F.lit("text:"), F.lower(F.hex(F.xxhash64(text)))))
 
 
@@ -99,7 +99,7 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     an empty result.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    in_band = hash_set(band_terms(docs), bits=1 << 22)
+    in_band = exact_hash_set(saved(band_terms(docs)))
     blocks = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = with_next(docs.withColumn("parts", hashes(F.col("text"), in_band)), ["text", "parts"], blocks)
     half = F.floor(F.char_length("text") / 2).cast("int")
