@@ -53,8 +53,9 @@ ADDRESS = (rf"[0-9]{{1,5}}[a-z]?,?\x20(?:(?:{WORD}\x20){{1,3}}(?:{STREET_WORDS}|
            rf"|(?:rue|avenue|boulevard|place)(?:\x20\p{{L}}++){{1,3}})(?!\p{{L}})")
 LOCAL_ADDRESS = rf"(?:\p{{Lu}}\p{{Ll}}+{GERMAN_STREET}|(?:Calle|Avenida|Via)\x20{WORD})\x20[0-9]{{1,4}}(?![0-9])"
 NAME = rf"(?!(?:{NO_NAME})\x20){WORD}(?:[\x20-]{WORD}){{1,2}}+(?!\p{{L}})"
-# The first that fits at a place counts, so candidates never overlap.
-CANDIDATE = rf"(?<![\p{{L}}0-9.+_-])(?:{DATE}|{ADDRESS})|{NUMBER}|(?<!\p{{L}})(?:{LOCAL_ADDRESS}|{NAME})"
+# The first that fits at a place counts, so candidates never overlap. Most places are
+# ruled out by their first character.
+CANDIDATE = rf"(?=[0-9\p{{Lu}}])(?<![\p{{L}}0-9.+_-])(?:{DATE}|{ADDRESS}|{NUMBER}|{LOCAL_ADDRESS}|{NAME})"
 KINDS = ("email", "ip", "card", "phone", "number", "date", "address", "name")
 JUDGED = KINDS[4:]
 
