@@ -6,7 +6,6 @@ import string
 import uuid
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,30 +119,6 @@ def hash_set(hashes: DataFrame, bits: int = 1 << 21):
     return contains
 
 
-def exact_hash_set(hashes: DataFrame, bits: int = 1 << 22) -> Callable[[Column], Column]:
-    """A set of 64-bit hashes without false members, for use in filters.
-
-    The hashes themselves are sent to every task, 8 bytes each, so their number must
-    be bounded. The bit set sorts out most others first; the rest are looked up among
-    the few members that share their last bits.
-    """
-    maybe = hash_set(hashes, bits)
-    members = np.sort(np.array([row[0] for row in hashes.collect()], dtype=np.int64))
-    slots = 1 << max(len(members) - 1, 1).bit_length()
-    slot = members & (slots - 1)
-    array = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
-    table = array(members[np.argsort(slot, kind="stable")]) if len(members) else F.array().cast("array<bigint>")
-    starts = array(np.searchsorted(np.sort(slot), np.arange(slots + 1)))
-
-    def contains(value: Column) -> Column:
-        at = value.bitwiseAND(F.lit(slots - 1)).cast("int")
-        first, last = F.get(starts, at), F.get(starts, at + 1)
-        same = F.exists(F.when(last > first, F.sequence(first, last - 1)), lambda i: F.get(table, i.cast("int")) == value)
-        return maybe(value) & F.coalesce(same, F.lit(False))
-
-    return contains
-
-
 def span_text(spans: Column) -> Column:
     """``kind:start:end`` of every span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
