@@ -12,6 +12,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# The next number outside strings, with all that stands before it.
+_NUMBER_AFTER_OTHERS = r'(?s)\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _TYPES = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType()}
 
 
@@ -66,15 +69,15 @@ def positional_values(value: Column, n: int) -> list[Column]:
     """The first ``n`` top-level values of a JSON object in document order, as text.
 
     Strings are unquoted, numbers and booleans keep their JSON spelling, nested
-    values are JSON text and JSON null is null. Missing positions are null.
+    values are JSON text and JSON null is null. Keys do not matter: they may be empty,
+    odd or repeated. Missing positions are null.
     """
-    keys = F.json_object_keys(value)
-    out = []
-    for i in range(n):
-        key = F.get(keys, i)
-        path = F.concat(F.lit("$['"), key, F.lit("']"))
-        out.append(F.when(key.isNotNull(), F.call_function("get_json_object", value, path)))
-    return out
+    values = F.map_values(F.from_json(value, "map<string,string>"))
+    # The parser writes numbers anew (1.50 becomes 1.5), but leaves strings as they are.
+    spelled = F.map_values(F.from_json(F.regexp_replace(value, _NUMBER_AFTER_OTHERS, '$1"$2"'),
+                                       "map<string,string>"))
+    return [F.when(F.get(spelled, F.lit(i)).rlike(_NUMBER), F.get(spelled, F.lit(i)))
+             .otherwise(F.get(values, F.lit(i))) for i in range(n)]
 
 
 def schema_from_type_map(fields: dict[str, str]) -> T.StructType:

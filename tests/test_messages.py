@@ -23,3 +23,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+def test_positional_values_keep_spelling_order_and_odd_keys(spark):
+    from pyspark.sql import functions as F
+
+    from rivulet.functions.json import positional_values
+    cases = {
+        '{"a": 1.50, "b": 1e3, "c": "1.50"}': ("1.50", "1e3", "1.50"),
+        '{"": "x", "it\'s": -0.0, "n": null}': ("x", "-0.0", None),
+        '{"a": 1, "a": "2", "a": true, "b": 4}': ("1", "2", "true"),
+        '{"a": "5 \\"6\\" \\\\", "b": 7E+2}': ('5 "6" \\', "7E+2", None),
+        "{}": (None, None, None),
+    }
+    rows = spark.createDataFrame([(text,) for text in cases], "value string")
+    got = rows.select("value", *positional_values(F.col("value"), 3)).collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == cases
