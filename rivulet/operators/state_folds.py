@@ -1,88 +1,61 @@
 """Per-key state machines that no combination of built-in expressions captures.
 
-They run over *segments*: stretches of one key's rows between points where the
-state is certainly reset (for time-to-live state, a pause of at least the TTL).
-Segments are found with the two-level scans of ``rivulet.operators.ordered``,
-so a hot key is spread over as many tasks as it has segments; the folds are
-vectorised over all segments of an Arrow batch (``fold_sorted_groups``).
+They run over *segments*: stretches of one key's rows between points where the state is
+certain whatever came before. A hot key is spread over as many tasks as it has segments,
+and within a segment only the state passes from one Arrow batch to the next.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Iterator
 
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def running_min_with_ttl(values: np.ndarray, clock: np.ndarray, ttl: int) -> np.ndarray:
-    """Running minimum where the state expires ``ttl`` after its last write.
+from rivulet.operators.ordered import keyed_prefix, keyed_range_frame
+from rivulet.operators.windows import Agg
+from rivulet.session import ship_library
 
-    Only the first value after an expiry and each new strict minimum write the
-    state; other values leave it and its write time unchanged. Before each value
-    the state expires when ``clock - last_write >= ttl``. ``values`` and
-    ``clock`` are in processing order.
-    """
-    n = len(values)
-    out = np.empty(n, dtype=values.dtype)
-    start = 0
-    while start < n:
-        v = values[start:]
-        t = clock[start:]
-        run_min = np.minimum.accumulate(v)
-        writes = np.empty(len(v), dtype=bool)
-        writes[0] = True
-        writes[1:] = v[1:] < run_min[:-1]
-        write_time = np.where(writes, t, np.iinfo(np.int64).min)
-        last_write = np.maximum.accumulate(write_time)
-        # The state seen by row i (i >= 1) was last written at last_write[i - 1].
-        expired = np.nonzero(t[1:] - last_write[:-1] >= ttl)[0]
-        if len(expired) == 0:
-            out[start:] = run_min
-            break
-        cut = expired[0] + 1
-        out[start:start + cut] = run_min[:cut]
-        start += cut
-    return out
 
+def certain_write_segments(rows: DataFrame, order: list[Column], block: Column, ttl: int) -> DataFrame:
+    """Add ``segment``: numbers that grow at rows which store their value in any case.
 
-def segmented_running_min_with_ttl(groups: np.ndarray, values: np.ndarray, clock: np.ndarray,
-                                   ttl: int) -> np.ndarray:
-    """``running_min_with_ttl`` for many segments at once.
-
-    ``groups`` labels the segments (rows sorted by segment, then processing
-    order). Each pass computes segmented running minima and write times with
-    pandas group-wise scans and splits every segment at its first expiry; passes
-    repeat until no segment expires inside, so the cost is a few vectorised
-    passes rather than a Python step per row.
+    ``rows`` has key, value and clock. The state of the last ``ttl`` holds one of the values
+    of that time, and older state has expired. So a row smaller than every value of the last
+    ``ttl`` is stored, whatever the state was, and rows after it depend on nothing before it.
     """
-    grp = pd.Series(groups).to_numpy()
-    v = pd.Series(values.astype(np.int64))
-    t = pd.Series(clock.astype(np.int64))
-    while True:
-        g = pd.Series(grp)
-        run_min = v.groupby(g, sort=False).cummin()
-        prev_min = run_min.groupby(g, sort=False).shift(1)
-        writes = prev_min.isna() | (v < prev_min)
-        write_time = t.where(writes, np.iinfo(np.int64).min)
-        last_write = write_time.groupby(g, sort=False).cummax()
-        prev_write = last_write.groupby(g, sort=False).shift(1)
-        expired = (prev_write.notna() & (t - prev_write >= ttl)).to_numpy()
-        if not expired.any():
-            return run_min.to_numpy()
-        first = expired & (pd.Series(expired).groupby(g, sort=False).cumsum().to_numpy() == 1)
-        starts = np.r_[True, grp[1:] != grp[:-1]] | first
-        grp = np.cumsum(starts)
-
-
-def fold_running_min_ttl(ttl: int):
-    """Fold for ``fold_sorted_groups``: columns line_id, pos, key, value, clock, seg_n."""
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        starts = np.r_[True, (pdf["key"].to_numpy()[1:] != pdf["key"].to_numpy()[:-1])
-                       | (pdf["seg_n"].to_numpy()[1:] != pdf["seg_n"].to_numpy()[:-1])]
-        mins = segmented_running_min_with_ttl(np.cumsum(starts), pdf["value"].to_numpy(np.int64),
-                                              pdf["clock"].to_numpy(np.int64), ttl)
-        return pd.DataFrame({"line_id": pdf["line_id"].to_numpy(), "pos": pdf["pos"].to_numpy(),
-                             "key": pdf["key"].to_numpy(), "value": pdf["value"].to_numpy(),
-                             "running_min": mins.astype(np.int32)})
-
-    return fold
+    numbered = keyed_prefix(rows, ["key"], order, block, [
+        Agg("_n", F.lit(1).cast("long"), "sum"), Agg("_now", F.col("clock"), "max")])
+    # The largest clock so far never falls, so no recent row is missed where clocks step back.
+    framed = keyed_range_frame(numbered, ["key"], "_now", ttl - 1,
+                               [Agg("_least", F.struct("value", "_n"), "min")])
+    certain = (F.col("clock") == F.col("_now")) & (F.col("_least._n") == F.col("_n"))
+    marked = keyed_prefix(framed, ["key"], order, block, [Agg("segment", F.when(certain, F.col("_n")), "max")])
+    return marked.withColumn("segment", F.coalesce("segment", F.lit(1).cast("long"))).drop("_n", "_now", "_least")
+
+
+def expiring_minimum(rows: DataFrame, order_cols: list[str], block: Column, ttl: int) -> DataFrame:
+    """Add ``running_min``: each key's running minimum, which expires ``ttl`` after its last write.
+
+    Only the first value after an expiry and each new strict minimum write the state. A hot
+    key runs in many tasks unless its minimum keeps coming back within ``ttl``; such a
+    stretch is read by one task, which holds one Arrow batch of it.
+    """
+    ship_library(rows.sparkSession)
+    parts = certain_write_segments(rows, [F.col(c) for c in order_cols], block, ttl)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, least, written = None, 0, 0
+        for pdf in batches:
+            out = []
+            for key, segment, value, clock in zip(pdf["key"].tolist(), pdf["segment"].tolist(),
+                                                  pdf["value"].tolist(), pdf["clock"].tolist()):
+                if (key, segment) != current or clock - written >= ttl or value < least:
+                    current, least, written = (key, segment), value, clock
+                out.append(least)
+            yield pdf.drop(columns="segment").assign(running_min=pd.Series(out, index=pdf.index, dtype="int32"))
+
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in parts.schema if f.name != "segment"]
+    return (parts.repartition("key", "segment").sortWithinPartitions("key", "segment", *order_cols)
+                 .mapInPandas(run, ", ".join([*columns, "running_min int"])))

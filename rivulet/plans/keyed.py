@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import keyed_pairs, split_keep_inner
-from rivulet.operators.grouped_fold import fold_sorted_groups, running_fold
+from rivulet.operators.grouped_fold import running_fold
 from rivulet.operators.ordered import keyed_prefix, keyed_row_number, keyed_rows_frame
-from rivulet.operators.state_folds import fold_running_min_ttl
+from rivulet.operators.state_folds import expiring_minimum
 from rivulet.operators.windows import Agg, gap_sessions, sliding_aggregate, tumbling_aggregate
 from rivulet.sources.tables import read_table
 
@@ -195,14 +195,10 @@ def keyed_map_sum_ttl(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def running_min_ttl_of(pairs: DataFrame, ttl: int = TTL_MICROS,
                        block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Running minimum whose state expires ``ttl`` after its last write.
-
-    Only new minima write, so expiry inside a busy stretch depends on the state;
-    each stretch between certain expiries is folded in order by one task.
-    """
-    s = ttl_segments_of(pairs, ttl, block_lines).select("line_id", "pos", "key", "value", "clock", "seg_n")
-    return fold_sorted_groups(s, ["key", "seg_n"], ["line_id", "pos"], fold_running_min_ttl(ttl),
-                              "line_id bigint, pos int, key string, value int, running_min int")
+    """Running minimum whose state expires ``ttl`` after its last write."""
+    rows = expiring_minimum(pairs.select("line_id", "pos", "key", "value", "clock"), ["line_id", "pos"],
+                            _block(block_lines), ttl)
+    return rows.select("line_id", "pos", "key", "value", "running_min")
 
 
 def keyed_running_min_ttl(spark: SparkSession, sf_dir: str) -> DataFrame:

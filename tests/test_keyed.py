@@ -69,18 +69,39 @@ def test_small_cases(spark):
     assert [r.total for r in sliding.collect()] == [1, 3, 6, 10, 15, 21, 28, 36, 45]
 
 
-def test_segmented_min_matches_single_segment_fold():
-    import numpy as np
-
-    from rivulet.operators.state_folds import running_min_with_ttl, segmented_running_min_with_ttl
-    rng = np.random.default_rng(7)
-    groups = np.repeat(np.arange(40), rng.integers(1, 30, size=40))
-    values = rng.integers(-50, 50, size=len(groups))
-    clock = np.cumsum(rng.integers(0, 4, size=len(groups)))
-    got = segmented_running_min_with_ttl(groups, values, clock, 6)
-    want = np.concatenate([running_min_with_ttl(values[groups == g], clock[groups == g], 6)
-                           for g in np.unique(groups)])
-    assert (got == want).all()
+def _expiring_minimum(rows, ttl):
+    """The rule row by row: {line_id: minimum}."""
+    state, out = {}, {}
+    for line, key, value, clock in rows:
+        least, written = state.get(key, (None, None))
+        if least is None or clock - written >= ttl or value < least:
+            state[key] = least, written = value, clock
+        out[line] = least
+    return out
+
+
+@pytest.mark.parametrize("values", [3, 50], ids=["returning minima", "few repeats"])
+@pytest.mark.parametrize("back", [0, 4], ids=["clock in order", "clock steps back"])
+def test_expiring_minimum_matches_the_rule_row_by_row(spark, values, back):
+    import random
+    rng = random.Random(7)
+    rows, clock = [], 1_000
+    for line in range(1500):
+        clock += rng.choice([0, 0, 1, 1, 2, 9])
+        rows.append((line, rng.choice("aaab"), rng.randrange(values), clock - rng.randint(0, back)))
+    pairs = spark.createDataFrame([(n, 1, k, v, c) for n, k, v, c in rows],
+                                  "line_id bigint, pos int, key string, value int, clock bigint")
+    got = {r.line_id: r.running_min for r in keyed.running_min_ttl_of(pairs, ttl=6, block_lines=40).collect()}
+    assert got == _expiring_minimum(rows, 6)
+
+
+def test_busy_key_is_cut_into_many_segments(spark):
+    from rivulet.operators.state_folds import certain_write_segments
+    # One key with a value every second, never quiet for the ten seconds of its state.
+    rows = spark.range(5000).select(F.col("id").alias("line_id"), F.lit("a").alias("key"),
+                                    F.pmod(F.hash("id"), F.lit(1000)).alias("value"), F.col("id").alias("clock"))
+    cut = certain_write_segments(rows, [F.col("line_id")], F.floor(F.col("line_id") / 500), 10)
+    assert cut.groupBy("segment").count().agg(F.max("count")).first()[0] < 100
 
 
 def test_fold_carries_groups_across_arrow_batches(spark, sf001, small_block_pairs):
