@@ -83,7 +83,6 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bl
     base, sk = with_safe_keys(df.withColumn("_blk", block), keys)
     ordered_w = Window.partitionBy(*sk, "_blk").orderBy(*order)
     before_w = ordered_w.rowsBetween(Window.unboundedPreceding, -1)
-    whole_w = ordered_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local_w = (ordered_w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if frame == "range"
                else ordered_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = base
@@ -92,12 +91,9 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bl
     for a in exclusive:
         local = local.withColumn(f"_l_{a.name}", _LOCAL[a.merge](a.expr).over(before_w))
     aggs = [*aggs, *exclusive]
-    # Block totals ride along in the same window pass; taking them from its
-    # output means the input (and anything computed before it) is read and
-    # shuffled once, and the totals need no exchange of their own.
-    for a in aggs:
-        local = local.withColumn(f"_t_{a.name}", _LOCAL[a.merge](a.expr).over(whole_w))
-    totals = local.groupBy(*sk, "_blk").agg(*[F.first(f"_t_{a.name}").alias(f"_t_{a.name}") for a in aggs])
+    # Block totals come from the input, not from the windows: they are summed up before
+    # their exchange, so only the rows themselves are shuffled, and only once.
+    totals = base.groupBy(*sk, "_blk").agg(*[_LOCAL[a.merge](a.expr).alias(f"_t_{a.name}") for a in aggs])
     before = Window.partitionBy(*sk).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*sk, "_blk", *[
         _LOCAL[a.merge](f"_t_{a.name}").over(before).alias(f"_c_{a.name}") for a in aggs])
@@ -105,8 +101,7 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bl
     joined = local.join(carry, on=[*sk, "_blk"], how="inner")
     for a in aggs:
         joined = joined.withColumn(a.name, _combine(F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}"), a.merge))
-    return joined.drop(*sk, "_blk", *[f"_l_{a.name}" for a in aggs], *[f"_c_{a.name}" for a in aggs],
-                       *[f"_t_{a.name}" for a in aggs])
+    return joined.drop(*sk, "_blk", *[f"_l_{a.name}" for a in aggs], *[f"_c_{a.name}" for a in aggs])
 
 
 def keyed_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,

@@ -5,73 +5,90 @@ them), then, directly after the last start, a sub-event with ``volume > 10``
 (the *middle*), followed later by the first event named ``wah`` (the *end*).
 Overlapping matches all appear.
 
-The batch form is built from per-stream scans and equi-joins, with no per-stream
-task: the event before each middle and the next ``wah`` after it come from
-two-level scans (forward and backward in ``event_seq``), and the last three
-starts up to the one before the middle come from numbering the start events
-and joining on (stream, number).
+The batch form has no per-stream task. Streams are cut into blocks of event numbers;
+inside a block, windows find the event before each middle, the last three starts and the
+next ``wah``. What a block needs from the others, the latest three starts and the last event
+before it and the first ``wah`` after it, comes from one summary row per block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import keyed_prefix, keyed_row_number
-from rivulet.operators.windows import Agg
 from rivulet.sources.tables import read_table
 
 BLOCK_EVENTS = 1 << 16
 MAX_STARTS = 3
 
 
-def _event(prefix: str = "") -> Column:
-    return F.struct(F.col(f"{prefix}id").alias("id"), F.col(f"{prefix}name").alias("name"),
-                    F.coalesce(F.col(f"{prefix}volume"), F.lit(0.0)).alias("volume"))
+def _latest_first(*starts: Column) -> Column:
+    """The given starts that exist, at most three."""
+    return F.slice(F.filter(F.array(*starts), lambda s: s.isNotNull()), 1, MAX_STARTS)
+
+
+def _in_blocks(events: DataFrame, block: int) -> DataFrame:
+    """Each event with what its own block says: previous event, last starts, next ``wah``."""
+    seq = F.col("event_seq")
+    e = events.select(
+        "stream_id", F.floor(seq / block).alias("_blk"), "event_seq",
+        (F.col("is_sub") & F.coalesce(F.col("volume") > 10, F.lit(False))).alias("_middle"),
+        F.coalesce(F.col("id") > 2, F.lit(False)).alias("_is_start"), (F.col("name") == "wah").alias("_is_end"),
+        F.struct(seq.alias("seq"), F.struct("id", "name", F.coalesce("volume", F.lit(0.0)).alias("volume"))
+                 .alias("ev")).alias("_me"))
+    w = Window.partitionBy("stream_id", "_blk")
+    before = w.orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    after = w.orderBy(seq.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    found = F.col("_me")
+    for i in range(1, MAX_STARTS + 1):
+        # The start before the last start is what the last start itself saw as its last one.
+        e = e.withColumn(f"_s{i}", F.last(F.when(F.col("_is_start"), found), True).over(before))
+        found = F.col(f"_s{i}")
+    return (e.withColumn("_after_start", F.lag("_is_start").over(w.orderBy(seq)))
+             .withColumn("_end", F.last(F.when(F.col("_is_end"), F.col("_me")), True).over(after)))
+
+
+def _from_other_blocks(local: DataFrame) -> DataFrame:
+    """Per block: whether the event before it is a start, the latest starts before it, the first ``wah`` after it."""
+    seen = _latest_first(F.when(F.col("_is_start"), F.col("_me")), *[F.col(f"_s{i}") for i in range(1, MAX_STARTS + 1)])
+    blocks = local.groupBy("stream_id", "_blk").agg(
+        F.max(F.struct("event_seq", F.col("_is_start").alias("start"), seen.alias("starts"))).alias("_last"),
+        F.min(F.when(F.col("_is_end"), F.col("_me"))).alias("_first_end"))
+    starts = F.col("_last.starts")
+    blocks = blocks.withColumn("_some", F.size(starts) > 0)
+    # Among blocks with starts, this one and the two before it hold the latest three.
+    dense = Window.partitionBy("stream_id", "_some").orderBy("_blk")
+    none = F.slice(starts, 1, 0)
+    latest = F.slice(F.concat(starts, *[F.coalesce(F.lag(starts, i).over(dense), none)
+                                        for i in range(1, MAX_STARTS)]), 1, MAX_STARTS)
+    blocks = blocks.withColumn("_latest", F.when(F.col("_some"), latest))
+    w = Window.partitionBy("stream_id")
+    before = w.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    after = w.orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select("stream_id", "_blk", F.lag("_last.start").over(w.orderBy("_blk")).alias("_c_after_start"),
+                         F.last("_latest", True).over(before).alias("_c_starts"),
+                         F.last("_first_end", True).over(after).alias("_c_end"))
+
+
+def matches_of_middles(middles: DataFrame) -> DataFrame:
+    """One row per match from middles with their starts (latest first) and their end."""
+    m = middles.select("*", F.explode(F.sequence(F.lit(1), F.size("starts"))).alias("_n"))
+    chosen = F.reverse(F.slice("starts", F.lit(1), F.col("_n")))
+    return m.select(
+        "stream_id", F.transform(chosen, lambda s: s["seq"]).alias("start_seqs"),
+        F.col("middle.seq").alias("middle_seq"), F.col("end.seq").alias("end_seq"),
+        F.concat(F.transform(chosen, lambda s: s["ev"]), F.array("middle.ev", "end.ev")).alias("events"))
 
 
 def pattern_matches_of(events: DataFrame, block: int = BLOCK_EVENTS) -> DataFrame:
-    e = events.select("stream_id", "event_seq", "id", "name", "is_sub", "volume")
-    blk = F.floor(F.col("event_seq") / block)
-    seq = [F.col("event_seq")]
-    is_start = F.coalesce(F.col("id") > 2, F.lit(False))
-
-    # Previous event of every event, and the first 'wah' strictly after it.
-    prev = F.struct(F.col("event_seq").alias("seq"), is_start.alias("start"))
-    with_prev = keyed_prefix(e, ["stream_id"], seq, blk, [], exclusive=[Agg("_prev", prev, "max")])
-    middles = with_prev.where(F.col("is_sub") & (F.col("volume") > 10) & F.col("_prev.start"))
-    wah = F.when(F.col("name") == "wah", F.col("event_seq"))
-    later = keyed_prefix(e, ["stream_id"], [F.col("event_seq").desc()], -blk, [],
-                         exclusive=[Agg("_end_seq", wah, "min")])
-    ends = later.select("stream_id", F.col("event_seq").alias("middle_seq"), "_end_seq")
-
-    starts = e.where(is_start)
-    starts = keyed_row_number(starts, ["stream_id"], seq, blk, "_k").select(
-        "stream_id", "event_seq", "_k", _event().alias("_ev"))
-
-    m = (middles.select("stream_id", F.col("event_seq").alias("middle_seq"),
-                        F.col("_prev.seq").alias("_p_seq"), _event().alias("_mid"))
-                .join(ends, ["stream_id", "middle_seq"], "inner")
-                .where(F.col("_end_seq").isNotNull()))
-    p = starts.select("stream_id", F.col("event_seq").alias("_p_seq"), F.col("_k").alias("_pk"))
-    m = m.join(p, ["stream_id", "_p_seq"], "inner")
-    # One candidate row per match length and start position inside it.
-    cand = m.select("*", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("len"), F.lit(t).alias("back"))
-        for n in range(1, MAX_STARTS + 1) for t in range(n)])).alias("_c"))
-    cand = cand.withColumn("_k", F.col("_pk") - F.col("_c.back"))
-    joined = cand.join(starts.select("stream_id", "_k", F.col("event_seq").alias("_s_seq"), "_ev"),
-                       ["stream_id", "_k"], "inner")
-    grouped = joined.groupBy("stream_id", "middle_seq", "_end_seq", "_mid", F.col("_c.len").alias("_len")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_s_seq").alias("seq"), F.col("_ev").alias("ev"))))
-         .alias("_starts"))
-    full = grouped.where(F.size("_starts") == F.col("_len"))
-    end_ev = e.select("stream_id", F.col("event_seq").alias("_end_seq"), _event().alias("_end"))
-    full = full.join(end_ev, ["stream_id", "_end_seq"], "inner")
-    return full.select(
-        "stream_id", F.transform("_starts", lambda s: s["seq"]).alias("start_seqs"), "middle_seq",
-        F.col("_end_seq").alias("end_seq"),
-        F.concat(F.transform("_starts", lambda s: s["ev"]), F.array("_mid", "_end")).alias("events"))
+    local = _in_blocks(events, block)
+    middles = local.where("_middle").join(_from_other_blocks(local), ["stream_id", "_blk"], "inner")
+    middles = middles.where(F.coalesce("_after_start", "_c_after_start"))
+    here = _latest_first(*[F.col(f"_s{i}") for i in range(1, MAX_STARTS + 1)])
+    return matches_of_middles(middles.select(
+        "stream_id", F.col("_me").alias("middle"), F.coalesce("_end", "_c_end").alias("end"),
+        F.slice(F.concat(here, F.coalesce("_c_starts", F.slice(here, 1, 0))), 1, MAX_STARTS).alias("starts"),
+    ).where(F.col("end").isNotNull()))
 
 
 def pattern_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
