@@ -10,32 +10,40 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import keyed_prefix, keyed_range_frame
-from rivulet.operators.windows import Agg
 from rivulet.session import ship_library
 
 
-def certain_write_segments(rows: DataFrame, order: list[Column], block: Column, ttl: int) -> DataFrame:
-    """Add ``segment``: numbers that grow at rows which store their value in any case.
+def certain_write_segments(rows: DataFrame, order_cols: list[str], ttl: int) -> DataFrame:
+    """Add ``segment``: it grows at rows which store their value whatever the state was.
 
     ``rows`` has key, value and clock. The state of the last ``ttl`` holds one of the values
-    of that time, and older state has expired. So a row smaller than every value of the last
-    ``ttl`` is stored, whatever the state was, and rows after it depend on nothing before it.
+    of that time, and older state has expired. So the smallest value of a stretch of ``ttl``
+    is stored in any case if it is smaller than all of the stretch before, and the rows after
+    it depend on nothing before it. Stretches are summed up first, one row for each. Where
+    clocks step back across the ends of a stretch, it has no such row.
     """
-    numbered = keyed_prefix(rows, ["key"], order, block, [
-        Agg("_n", F.lit(1).cast("long"), "sum"), Agg("_now", F.col("clock"), "max")])
-    # The largest clock so far never falls, so no recent row is missed where clocks step back.
-    framed = keyed_range_frame(numbered, ["key"], "_now", ttl - 1,
-                               [Agg("_least", F.struct("value", "_n"), "min")])
-    certain = (F.col("clock") == F.col("_now")) & (F.col("_least._n") == F.col("_n"))
-    marked = keyed_prefix(framed, ["key"], order, block, [Agg("segment", F.when(certain, F.col("_n")), "max")])
-    return marked.withColumn("segment", F.coalesce("segment", F.lit(1).cast("long"))).drop("_n", "_now", "_least")
+    place = F.struct(*order_cols)
+    rows = rows.withColumn("_b", F.floor(F.col("clock") / ttl))
+    stretches = rows.groupBy("key", "_b").agg(F.min(F.struct("value", place.alias("place"))).alias("_least"),
+                                              F.min(place).alias("_first"), F.max(place).alias("_last"))
+    w = Window.partitionBy("key")
+    near = w.orderBy("_b").rangeBetween(-1, -1)
+    before = w.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    after = w.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cut = F.col("_least.place")
+    certain = (F.coalesce(F.col("_least.value") < F.min("_least.value").over(near), F.lit(True))
+               & F.coalesce(cut > F.max("_last").over(before), F.lit(True))
+               & F.coalesce(cut < F.min("_first").over(after), F.lit(True)))
+    cuts = (stretches.withColumn("_cut", F.when(certain, cut))
+                     .select("key", "_b", "_cut", F.count("_cut").over(before).alias("_cuts_before")))
+    segment = F.col("_cuts_before") + F.when(place >= F.col("_cut"), 1).otherwise(0)
+    return rows.join(cuts, ["key", "_b"]).withColumn("segment", segment).drop("_b", "_cut", "_cuts_before")
 
 
-def expiring_minimum(rows: DataFrame, order_cols: list[str], block: Column, ttl: int) -> DataFrame:
+def expiring_minimum(rows: DataFrame, order_cols: list[str], ttl: int) -> DataFrame:
     """Add ``running_min``: each key's running minimum, which expires ``ttl`` after its last write.
 
     Only the first value after an expiry and each new strict minimum write the state. A hot
@@ -43,7 +51,7 @@ def expiring_minimum(rows: DataFrame, order_cols: list[str], block: Column, ttl:
     stretch is read by one task, which holds one Arrow batch of it.
     """
     ship_library(rows.sparkSession)
-    parts = certain_write_segments(rows, [F.col(c) for c in order_cols], block, ttl)
+    parts = certain_write_segments(rows, order_cols, ttl)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, least, written = None, 0, 0

@@ -193,11 +193,9 @@ def keyed_map_sum_ttl(spark: SparkSession, sf_dir: str) -> DataFrame:
     return s.select("line_id", "pos", "key", (F.col("running") - F.col("seg_base")).alias("running_sum"))
 
 
-def running_min_ttl_of(pairs: DataFrame, ttl: int = TTL_MICROS,
-                       block_lines: int = BLOCK_LINES) -> DataFrame:
+def running_min_ttl_of(pairs: DataFrame, ttl: int = TTL_MICROS) -> DataFrame:
     """Running minimum whose state expires ``ttl`` after its last write."""
-    rows = expiring_minimum(pairs.select("line_id", "pos", "key", "value", "clock"), ["line_id", "pos"],
-                            _block(block_lines), ttl)
+    rows = expiring_minimum(pairs.select("line_id", "pos", "key", "value", "clock"), ["line_id", "pos"], ttl)
     return rows.select("line_id", "pos", "key", "value", "running_min")
 
 

@@ -39,7 +39,6 @@ def small_block_pairs(spark, sf001):
 @pytest.mark.parametrize("fn,sql", [
     (keyed.rolling_sum_of, keyed.KEYED_ROLLING_SUM_SQL),
     (keyed.rolling_max_by_of, keyed.KEYED_ROLLING_MAX_BY_SQL),
-    (keyed.running_min_ttl_of, keyed.KEYED_RUNNING_MIN_TTL_SQL),
 ])
 def test_many_blocks_give_the_same_answer(spark, sf001, small_block_pairs, fn, sql):
     assert_same(fn(small_block_pairs, block_lines=5), sql, sf001)
@@ -91,7 +90,7 @@ def test_expiring_minimum_matches_the_rule_row_by_row(spark, values, back):
         rows.append((line, rng.choice("aaab"), rng.randrange(values), clock - rng.randint(0, back)))
     pairs = spark.createDataFrame([(n, 1, k, v, c) for n, k, v, c in rows],
                                   "line_id bigint, pos int, key string, value int, clock bigint")
-    got = {r.line_id: r.running_min for r in keyed.running_min_ttl_of(pairs, ttl=6, block_lines=40).collect()}
+    got = {r.line_id: r.running_min for r in keyed.running_min_ttl_of(pairs, ttl=6).collect()}
     assert got == _expiring_minimum(rows, 6)
 
 
@@ -100,7 +99,7 @@ def test_busy_key_is_cut_into_many_segments(spark):
     # One key with a value every second, never quiet for the ten seconds of its state.
     rows = spark.range(5000).select(F.col("id").alias("line_id"), F.lit("a").alias("key"),
                                     F.pmod(F.hash("id"), F.lit(1000)).alias("value"), F.col("id").alias("clock"))
-    cut = certain_write_segments(rows, [F.col("line_id")], F.floor(F.col("line_id") / 500), 10)
+    cut = certain_write_segments(rows, ["line_id"], 10)
     assert cut.groupBy("segment").count().agg(F.max("count")).first()[0] < 100
 
 
