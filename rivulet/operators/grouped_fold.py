@@ -21,23 +21,6 @@ from pyspark.sql import types as T
 from rivulet.session import ship_library
 
 
-def _tail_group_mask(pdf: pd.DataFrame, group_cols: Sequence[str]) -> np.ndarray:
-    last = pdf.iloc[-1]
-    mask = np.ones(len(pdf), dtype=bool)
-    for c in group_cols:
-        col = pdf[c]
-        if pd.isna(last[c]):
-            mask &= col.isna().to_numpy()
-        else:
-            mask &= (col == last[c]).fillna(False).to_numpy(dtype=bool)
-    # Rows are sorted by group, so the last group is a suffix; keep only that suffix.
-    breaks = np.flatnonzero(~mask)
-    start = breaks[-1] + 1 if len(breaks) else 0
-    tail = np.zeros(len(pdf), dtype=bool)
-    tail[start:] = True
-    return tail
-
-
 def fold_sorted_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                        fold: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
                        num_partitions: int | None = None) -> DataFrame:
@@ -51,19 +34,21 @@ def fold_sorted_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     ordered = parts.sortWithinPartitions(*group_cols, *order_cols)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: pd.DataFrame | None = None
+        pieces: list[pd.DataFrame] = []  # of the last group, which may go on in the next batch
         for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if not len(pdf):
                 continue
-            tail = _tail_group_mask(pdf, group_cols)
-            carry = pdf[tail].reset_index(drop=True)
-            done = pdf[~tail].reset_index(drop=True)
+            with_last = pd.concat([pieces[-1].iloc[-1:], pdf]) if pieces else pdf
+            starts = np.flatnonzero(group_starts(with_last, group_cols)[len(with_last) - len(pdf):])
+            if pieces and not len(starts):
+                pieces.append(pdf)
+                continue
+            done = pd.concat([*pieces, pdf.iloc[:starts[-1]]], ignore_index=True)
             if len(done):
                 yield fold(done)
-        if carry is not None and len(carry):
-            yield fold(carry)
+            pieces = [pdf.iloc[starts[-1]:]]
+        if pieces:
+            yield fold(pd.concat(pieces, ignore_index=True))
 
     return ordered.mapInPandas(run, schema)
 

@@ -76,7 +76,7 @@ def session_fold(gap: int, lateness: int):
 
     def fold_group(pdf: pd.DataFrame, out: list[dict]) -> None:
         key = pdf["key"].iloc[0]
-        sessions: list[dict] = []
+        sessions: list[dict] = []  # those that still take rows
 
         def emit_firing(s: dict, before) -> None:
             s["revision"] += 1
@@ -84,6 +84,10 @@ def session_fold(gap: int, lateness: int):
                         "session_end": s["end"], "joined": _joined(s["values"]),
                         "revision": s["revision"], "emitted_before": before})
 
+        def emit_final(s: dict) -> None:
+            out.append({"kind": "session", "key": key, "session_start": s["start"],
+                        "session_end": s["end"], "joined": _joined(s["values"])})
+
         for seq, ts, value, wm in zip(pdf["arrival_seq"].to_numpy(), pdf["ts"].to_numpy(),
                                       pdf["value"].to_numpy(dtype=object), pdf["wm"].to_numpy(dtype=object)):
             seq, ts = int(seq), int(ts)
@@ -91,20 +95,21 @@ def session_fold(gap: int, lateness: int):
             if has_wm:
                 wm = int(wm)
                 for s in sessions:
-                    if s["live"] and s["end"] - 1 + lateness <= wm:
-                        s["live"] = False
                     if not s["fired"] and s["end"] - 1 <= wm:
                         s["fired"] = True
                         emit_firing(s, seq)
+                    if s["end"] - 1 + lateness <= wm:
+                        emit_final(s)
+                sessions = [s for s in sessions if s["end"] - 1 + lateness > wm]
             lo, hi = ts, ts + gap
-            hits = [s for s in sessions if s["live"] and s["start"] <= hi and lo <= s["end"]]
+            hits = [s for s in sessions if s["start"] <= hi and lo <= s["end"]]
             start = min([lo] + [s["start"] for s in hits])
             end = max([hi] + [s["end"] for s in hits])
             if has_wm and end - 1 + lateness <= wm:
                 out.append({"kind": "rejected", "key": key, "arrival_seq": seq, "ts": ts,
                             "tagged": None if value is None else "rejected_" + str(value)})
                 continue
-            merged = {"start": start, "end": end, "live": True,
+            merged = {"start": start, "end": end,
                       "fired": any(s["fired"] for s in hits),
                       "revision": max([0] + [s["revision"] for s in hits]),
                       "values": [v for s in hits for v in s["values"]] + [(seq, value)]}
@@ -114,8 +119,7 @@ def session_fold(gap: int, lateness: int):
         for s in sessions:
             if not s["fired"]:
                 emit_firing(s, None)
-            out.append({"kind": "session", "key": key, "session_start": s["start"],
-                        "session_end": s["end"], "joined": _joined(s["values"])})
+            emit_final(s)
 
     return fold
 
