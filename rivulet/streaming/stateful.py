@@ -18,53 +18,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rivulet.plans.patterns import matches_of_middles
 from rivulet.session import ship_library
 
-MATCH_SCHEMA = ("stream_id bigint, start_seqs array<bigint>, middle_seq bigint, end_seq bigint, "
-                "events array<struct<id:int,name:string,volume:double>>")
+PART_SCHEMA = ("stream_id bigint, is_end boolean, end_no bigint, "
+               "events array<struct<seq:bigint,id:int,name:string,volume:double>>")
 
 
-def _ev(row) -> list:
+def _ev(row) -> tuple:
     vol = row.volume
-    return [int(row.event_seq), None if pd.isna(row.id) else int(row.id),
+    return (int(row.event_seq), None if pd.isna(row.id) else int(row.id),
             None if row.name is None or (isinstance(row.name, float) and pd.isna(row.name)) else row.name,
-            0.0 if vol is None or pd.isna(vol) else float(vol)]
+            0.0 if vol is None or pd.isna(vol) else float(vol))
 
 
 def _pattern_fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (stream_id,) = key
-    st = json.loads(state.get[0]) if state.exists else {"prev": None, "starts": [], "pending": []}
+    after_start, starts, end_no, awaited = (json.loads(state.get[0]) if state.exists else (False, [], 0, False))
     rows = pd.concat(list(chunks), ignore_index=True).sort_values("event_seq", kind="stable")
     out = []
     for r in rows.itertuples(index=False):
         ev = _ev(r)
-        if st["pending"] and ev[2] == "wah":
-            for p in st["pending"]:
-                starts = p["starts"]
-                for n in range(1, len(starts) + 1):
-                    chosen = starts[-n:]
-                    out.append({"stream_id": stream_id, "start_seqs": [s[0] for s in chosen],
-                                "middle_seq": p["mid"][0], "end_seq": ev[0],
-                                "events": [tuple(s[1:]) for s in chosen] + [tuple(p["mid"][1:]), tuple(ev[1:])]})
-            st["pending"] = []
-        is_start = ev[1] is not None and ev[1] > 2
-        big_sub = bool(r.is_sub) and r.volume is not None and not pd.isna(r.volume) and r.volume > 10
-        if big_sub and st["prev"] is not None and st["prev"][1]:
-            st["pending"].append({"mid": ev, "starts": list(st["starts"])})
-        if is_start:
-            st["starts"] = (st["starts"] + [ev])[-3:]
-        st["prev"] = [ev[0], is_start]
-    state.update((json.dumps(st),))
-    yield pd.DataFrame(out, columns=["stream_id", "start_seqs", "middle_seq", "end_seq", "events"])
-
-
-def pattern_matches_stream(events: DataFrame) -> DataFrame:
-    """Stream form of the pattern: per stream, state holds the previous event, the
-    last three starts and the middles still waiting for their end, nothing else."""
+        if awaited and ev[2] == "wah":
+            out.append((stream_id, True, end_no, [ev]))
+            end_no, awaited = end_no + 1, False
+        if r.is_sub and ev[3] > 10 and after_start:
+            out.append((stream_id, False, end_no, [*map(tuple, starts), ev]))
+            awaited = True
+        after_start = ev[1] is not None and ev[1] > 2
+        if after_start:
+            starts = [*starts, ev][-3:]
+    state.update((json.dumps([after_start, starts, end_no, awaited]),))
+    yield pd.DataFrame(out, columns=["stream_id", "is_end", "end_no", "events"])
+
+
+def pattern_parts_stream(events: DataFrame) -> DataFrame:
+    """Stream form of the pattern: middles with their starts, and the ends they wait for.
+
+    A middle is emitted at once with the number of the end that will complete it, so the
+    state of a stream is its last three starts and a counter, however long an end takes.
+    ``matches_of_parts`` puts the emitted parts together.
+    """
     ship_library(events.sparkSession)
     cols = events.select("stream_id", "event_seq", "id", "name", "is_sub", "volume")
     return cols.groupBy("stream_id").applyInPandasWithState(
-        _pattern_fold, MATCH_SCHEMA, "state string", "append", GroupStateTimeout.NoTimeout)
+        _pattern_fold, PART_SCHEMA, "state string", "append", GroupStateTimeout.NoTimeout)
+
+
+def matches_of_parts(parts: DataFrame) -> DataFrame:
+    """The matches among stored parts of ``pattern_parts_stream``."""
+    events = F.transform("events", lambda e: F.struct(e["seq"].alias("seq"), F.struct(
+        e["id"].alias("id"), e["name"].alias("name"), e["volume"].alias("volume")).alias("ev")))
+    parts = parts.select("stream_id", "end_no", "is_end", F.reverse(events).alias("_e"))
+    ends = parts.where("is_end").select("stream_id", "end_no", F.col("_e")[0].alias("end"))
+    middles = parts.where("not is_end").select("stream_id", "end_no", F.col("_e")[0].alias("middle"),
+                                               F.slice("_e", 2, 3).alias("starts"))
+    return matches_of_middles(middles.join(ends, ["stream_id", "end_no"]))
 
 
 SESSION_OUT = ("kind string, key string, session_start bigint, session_end bigint, joined string, "

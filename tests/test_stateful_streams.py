@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.plans import patterns
 from rivulet.sources.tables import read_table
 from rivulet.streaming.sources import table_stream
-from rivulet.streaming.stateful import late_sessions_stream, open_sessions, pattern_matches_stream
+from rivulet.streaming.stateful import late_sessions_stream, matches_of_parts, open_sessions, pattern_parts_stream
 from tests.support import sf_dir, spark_rows
 
 
@@ -36,12 +36,29 @@ def test_pattern_stream_equals_batch(spark):
     work = tempfile.mkdtemp(prefix="pattern-", dir="/tmp")
     events = read_table(spark, folder, "pattern_events")
     _write_parts(events, f"{work}/src", "pattern_events", "event_seq", 3)
-    stream = pattern_matches_stream(table_stream(spark, f"{work}/src", "pattern_events", 1))
-    _run_to_memory(stream, "pattern_stream_out", f"{work}/ck")
-    got = spark_rows(spark.table("pattern_stream_out"))
+    stream = pattern_parts_stream(table_stream(spark, f"{work}/src", "pattern_events", 1))
+    parts = (stream.writeStream.format("parquet").option("path", f"{work}/parts")
+             .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
+    assert parts.awaitTermination(600)
+    got = spark_rows(matches_of_parts(spark.read.parquet(f"{work}/parts")))
     assert got == spark_rows(patterns.pattern_matches_of(events))
 
 
+def test_pattern_state_does_not_grow_while_an_end_is_awaited(spark):
+    work = tempfile.mkdtemp(prefix="pattern-", dir="/tmp")
+    # A start and a middle in turn, and never an end.
+    n = F.col("id")
+    events = spark.range(2000).select(
+        n.alias("event_seq"), F.lit(1).cast("long").alias("stream_id"), F.when(n % 2 == 0, 5).otherwise(1).alias("id"),
+        F.lit("x").alias("name"), (n % 2 == 1).alias("is_sub"), F.lit(20.0).alias("volume"),
+        F.timestamp_seconds(n).alias("event_time"))
+    _write_parts(events, f"{work}/src", "pattern_events", "event_seq", 2)
+    _run_to_memory(pattern_parts_stream(table_stream(spark, f"{work}/src", "pattern_events", 1)), "waiting", f"{work}/ck")
+    assert spark.table("waiting").count() == 1000
+    state = spark.read.format("statestore").load(f"{work}/ck").select("value.groupState.state").first()[0]
+    assert len(state) < 200
+
+
 def test_late_session_stream_one_row_per_batch(spark):
     # A known order of arrivals, one row per micro-batch, then a sentinel far in the future.
     base = 1_000_000_000_000
