@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.streaming import hot_items, jobs, region_windows, trade_averages
+from rivulet.streaming import count_windows, hot_items, jobs, region_windows, trade_averages
 from rivulet.streaming.sources import table_stream
 
 
@@ -37,6 +37,14 @@ def trade_moving_average_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return averages.result()
 
 
+def count_window_sums_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum of every three consecutive values of a key, from lines that stream in."""
+    root = jobs.scratch_folder(spark, "count-windows")
+    windows = count_windows.CountWindows(spark, f"{root}/out")
+    count_windows.start_count_windows(table_stream(spark, sf_dir, "keyed_lines"), windows, f"{root}/ck").awaitTermination()
+    return windows.result()
+
+
 def running_count_state_lookup(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
     """Run the per-key running count over the lines, then read its saved state."""
     root = jobs.scratch_folder(spark, "running-count")

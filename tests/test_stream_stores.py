@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rivulet.plans import keyed, shop
 from rivulet.sources.tables import read_table
-from rivulet.streaming import hot_items, region_windows, trade_averages
+from rivulet.streaming import count_windows, hot_items, region_windows, trade_averages
 from tests.support import assert_same, sf_dir
 
 CASES = {
@@ -29,6 +29,19 @@ def test_shuffled_and_repeated_batches_equal_batch(spark, tmp_path, table, scale
     assert_same(state.result(), sql, sf_dir(scale))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_count_windows_go_on_after_restarts_and_repeated_batches(spark, tmp_path, scale):
+    lines = read_table(spark, sf_dir(scale), "keyed_lines")
+    last = lines.agg(F.max("line_id")).first()[0]
+    for batch in range(5):
+        windows = count_windows.CountWindows(spark, str(tmp_path), compact_every=2)  # as after a restart
+        part = lines.where(F.floor(F.col("line_id") * 5 / (last + 1)) == batch)
+        windows.update(part, batch)
+        if batch in (0, 3):
+            windows.update(part, batch)
+    assert_same(windows.result(), keyed.KEYED_COUNT_WINDOW_SUMS_SQL, sf_dir(scale))
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     minute = 60_000
     state = region_windows.RegionWindows(spark, str(tmp_path))
