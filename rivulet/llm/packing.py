@@ -13,11 +13,12 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,30 @@ def cut(length: int, most: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(at, most) for at in range(first, length, most)]
 
 
+def _offsets(lengths: Sequence[int]) -> pa.Array:
+    """Where lists of these lengths begin and end when they follow each other."""
+    return pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+
+
+def cut_tokens(encoder: tiktoken.Encoding, texts: pa.Array, most: int, end_id: int, with_ids: bool) -> pa.Array:
+    """The pieces of each text, as lists of ``start, length, ids_crc32`` and perhaps ``ids``.
+
+    Token ids stay in flat buffers; as Python numbers they would take about ten times
+    the memory, which a reused worker keeps.
+    """
+    end = np.array([end_id], dtype="<u4").tobytes()  # ids are little-endian 32-bit numbers
+    ids = [encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
+           for text in texts]
+    cuts = [cut(len(own) // 4, most) for own in ids]
+    starts, lengths = np.array([c for own in cuts for c in own], dtype=np.int64).reshape(-1, 2).T
+    checks = [zlib.crc32(memoryview(own)[4 * a:4 * (a + n)]) for own, some in zip(ids, cuts) for a, n in some]
+    found = {"start": pa.array(starts), "length": pa.array(lengths), "ids_crc32": pa.array(checks, pa.int64())}
+    if with_ids:
+        found["ids"] = pa.ListArray.from_arrays(_offsets(lengths), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+    return pa.ListArray.from_arrays(_offsets([len(own) for own in cuts]),
+                                    pa.StructArray.from_arrays(list(found.values()), list(found)))
+
+
 def token_pieces(docs: DataFrame, vocabulary_path: str, most: int, end_id: int = 0,
                  with_ids: bool = False) -> DataFrame:
     """Tokenise documents, end each with ``end_id`` and cut it into pieces.
@@ -64,22 +89,12 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, most: int, end_id: int =
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], dtype="<u4").tobytes()  # ids are little-endian 32-bit numbers
-
-    def piece(ids: bytes, start: int, length: int) -> dict:
-        own = memoryview(ids)[4 * start:4 * (start + length)]
-        found = {"start": start, "length": length, "ids_crc32": zlib.crc32(own)}
-        return found | {"ids": np.frombuffer(own, dtype="<i4")} if with_ids else found
 
-    @F.pandas_udf(f"array<struct<start: long, length: long, ids_crc32: long{', ids: array<int>' * with_ids}>>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(f"array<struct<start: long, length: long, ids_crc32: long{', ids: array<int>' * with_ids}>>")
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary.value)
         for texts in batches:
-            yield pd.Series([
-                [piece(ids, a, n)
-                 for ids in (encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end,)
-                 for a, n in cut(len(ids) // 4, most)]
-                for text in texts.fillna("")])
+            yield cut_tokens(encoder, texts, most, end_id, with_ids)
 
     return (docs.select("doc_id", pieces("text").alias("pieces"))
             .select("doc_id", F.posexplode("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*"))
