@@ -141,7 +141,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int, seed: int =
 
 def train(docs: DataFrame, labels: DataFrame, metadata: Sequence[str], sample: int) -> FactorisationMachine | None:
     """Fit the machine on a sample of labelled texts; None without any labels."""
-    texts, sizes = labelled_sample(docs, labels, sample)
+    texts, sizes = labelled_sample(docs.select("doc_id", "text", *_scaled(metadata)), labels, sample)
     if not sizes:
         return None
 
@@ -151,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: Sequence[str], sample: i
             found = [make.of(t, m) for t, *m in frame[["text", *_numbered(metadata)]].itertuples(index=False)]
             yield pd.DataFrame({"label": frame.label, "slots": [s for s, _ in found], "weights": [v for _, v in found]})
 
-    rows = (texts.select("label", "text", *_scaled(metadata))
+    rows = (texts.select("label", "text", *_numbered(metadata))
             .mapInPandas(features, "label int, slots array<int>, weights array<float>").toPandas())
     y = rows.label.to_numpy(float)
     # Classes count as often as they occur among all labelled texts.
