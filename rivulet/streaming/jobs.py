@@ -169,9 +169,9 @@ class TraceRelinker:
         spans, quarantined = decode_span_messages(batch)
         quarantined.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id:020d}")
         # The span store is laid out by trace bucket, so a batch that touches few
-        # traces reads only their buckets.
+        # traces reads only their buckets. Large buckets are written by several tasks.
         (spans.withColumn("bucket", F.pmod(F.xxhash64("trace_id"), F.lit(self.buckets)).cast("int"))
-              .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+              .hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket")
               .parquet(f"{self.root}/spans/batch={batch_id:020d}"))
         if not self._has_buckets(f"{self.root}/spans/batch={batch_id:020d}"):
             return  # nothing decodable in this batch

@@ -231,6 +231,23 @@ def test_trace_relink_with_compaction_equals_batch(spark):
     assert spark_rows(relinker.result()) == spark_rows(traces.trace_dependency_links_of(messages))
 
 
+def test_large_span_buckets_are_written_by_several_tasks(spark):
+    work = tempfile.mkdtemp(prefix="relink-large-", dir="/tmp")
+    # Made-up spans, one trace each, with names that do not compress.
+    value = F.format_string('[{"traceId":"t%s","id":"1","name":"%s"}]', F.col("id"), F.sha2(F.col("id").cast("string"), 512))
+    messages = spark.range(0, 4000, 1, 16).select(
+        F.col("id").alias("kafka_offset"), F.timestamp_seconds("id").alias("received_at"), value.alias("value"))
+    relinker = jobs.TraceRelinker(spark, f"{work}/state", buckets=1)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        relinker.process(messages, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(glob.glob(f"{work}/state/spans/batch=*/bucket=0/*.parquet")) > 1
+    assert relinker._spans().select("trace_id").distinct().count() == 4000
+
+
 def test_relink_batch_without_valid_messages(spark):
     work = tempfile.mkdtemp(prefix="relink-empty-", dir="/tmp")
     # Made-up topic messages that are not span arrays.
