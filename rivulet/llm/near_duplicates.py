@@ -15,7 +15,10 @@ member only, which connects groups of near copies with as many pairs as members.
 What buckets with several components still leave to compare is narrowed by the
 shingles: of those that two components share, the rarest of each document must
 occur in the other one as well, so an edited copy meets the few documents with the
-same edits and not its whole group. No link between components is lost.
+same edits and not its whole group. Documents first meet the most typical holders of
+these shingles, whichever ids they have: in a group of edited copies that is the text
+closest to the original, which links with most of them. Only documents that are still
+in different components are then compared in full. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from rivulet.llm.components import connected_components
 CHUNKS, CHUNK_SIZE = 8, 4
 POSITIONS = CHUNKS * CHUNK_SIZE
 SKETCH_BITS = 512
+CENTRES = 4
 
 
 def shingles(text: Column, size: int = 5) -> Column:
@@ -99,27 +103,51 @@ def _near(similarity: float) -> Column:
     return (F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * similarity) & (distance <= limit)
 
 
-def _across(docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` from different components that can be similar enough.
+def _by_rarity(docs: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which documents of different components can find each other.
 
     ``docs`` has ``node, component, shingles``. Shingles are ordered by rarity. From
-    the first one that two documents share, both must have enough shingles left for
-    the intersection that the similarity asks for.
+    the first one that two documents share, both must have enough shingles ``left``
+    for the intersection that the similarity asks for. ``common`` tells how many
+    documents hold a shingle of the document on average.
     """
     grams = docs.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("gram"))
     shared = (grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("component").alias("low"),
                                         F.max("component").alias("high"))
               .where("low < high").select("gram", "holders"))
-    ranked = (grams.join(shared, "gram").groupBy("node", "component", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("grams"))
-              .select("node", "component", "n", F.size("grams").alias("size"), F.posexplode("grams").alias("at", "g"))
-              .select("node", "component", "n", F.col("g.gram").alias("gram"), (F.col("size") - F.col("at")).alias("left"))
-              .where(100 * F.col("left") >= percent * F.col("n")))
-    ranked = saved(ranked)
+    return (grams.join(shared, "gram").groupBy("node", "component", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("grams"), F.sum("holders").alias("held"))
+            .select("node", "component", "n", (F.col("held") / F.col("n")).alias("common"), F.size("grams").alias("size"),
+                    F.posexplode("grams").alias("at", "g"))
+            .select("node", "component", "n", "common", F.col("g.gram").alias("gram"),
+                    (F.col("size") - F.col("at")).alias("left"))
+            .where(100 * F.col("left") >= percent * F.col("n")))
+
+
+def _meeting(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that share a shingle and can be similar enough."""
     enough = F.least("x.left", "y.left") * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))
-    return (ranked.alias("x").join(ranked.alias("y"), F.expr(
-        "x.gram = y.gram and x.component < y.component") & enough)
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    return (some.alias("x").join(others.alias("y"), F.expr("x.gram = y.gram and x.component <> y.component") & enough)
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+
+
+def _with_centres(ranked: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents with the most typical holders of their shingles, a few for each shingle."""
+    centres = (ranked.groupBy("gram", F.pmod(F.xxhash64("node"), F.lit(CENTRES)))
+               .agg(F.max(F.struct("common", "node", "component", "n", "left")).alias("top")).select("gram", "top.*"))
+    return _meeting(ranked, centres, percent)
+
+
+def _across(ranked: DataFrame, percent: int) -> DataFrame:
+    """All pairs from different components that can be similar enough.
+
+    One side leaves out the component of the most typical holder of each shingle, so
+    the members of a large component are not compared with each other.
+    """
+    mixed = (ranked.groupBy("gram").agg(F.max(F.struct("common", "component"))["component"].alias("main"),
+                                        F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("gram", "main"))
+    return _meeting(ranked.join(mixed, "gram").where("component <> main"), ranked, percent)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -132,6 +160,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``(node, component)`` after more links ``(a, b)``."""
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, shingle_size: int = 5) -> DataFrame:
     """Group documents that are linked by similar shingle sets.
 
@@ -177,10 +210,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_size: int = 5) -
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("key")
     open_ = placed.join(mixed, "key").select("node", "component").distinct()
-    across = _across(open_.join(sets, "node"), percent)
-    more = saved(_confirmed(across, sets, percent))
-    groups = connected_components(
-        groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    ranked = saved(_by_rarity(open_.join(sets, "node"), percent))
+    groups = _joined(groups, saved(_confirmed(_with_centres(ranked, percent), sets, percent)))
+    ranked = saved(ranked.drop("component").join(groups, "node", "left")
+                   .withColumn("component", F.coalesce("component", "node")))
+    groups = _joined(groups, saved(_confirmed(_across(ranked, percent), sets, percent)))
 
     found = (nodes.select("n", "sum1", "sum2", "node").join(groups, "node", "left")
              .select("n", "sum1", "sum2", F.coalesce("component", "node").alias("component")))
