@@ -119,6 +119,24 @@ def hash_set(hashes: DataFrame, bits: int = 1 << 21):
     return contains
 
 
+def possibly_listed(rows: DataFrame, listed: DataFrame, column: str, bits: int = 1 << 21) -> DataFrame:
+    """Rows whose value of ``column`` occurs in ``listed``, and a small share of others.
+
+    Like a filter by ``hash_set``, but the bits are a small broadcast table. Spark
+    repeats a filter by constants in all later joins on the column, and with it the
+    whole set; a join stays where it is.
+    """
+    def slot(h: Column) -> Column:
+        return F.shiftright(h.bitwiseAND(F.lit(bits - 1)), 6)
+
+    table = (listed.select(F.xxhash64(column).alias("hash"))
+             .groupBy(slot(F.col("hash")).alias("slot"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(hash & 63 as int)))").alias("bits")))
+    value = F.xxhash64(rows[column])
+    return rows.join(F.broadcast(table), (slot(value) == table["slot"]) & (
+        F.getbit(table["bits"], value.bitwiseAND(F.lit(63)).cast("int")) == 1), "left_semi")
+
+
 def span_text(spans: Column) -> Column:
     """``kind:start:end`` of every span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(

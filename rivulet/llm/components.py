@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     edges = saved(edges.select("a", "b").where("a <> b").distinct())
     before = None
     for _ in range(max_rounds):
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         large = _star(both, larger_only=True)
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         edges = saved(_star(down, larger_only=False))
@@ -39,5 +39,5 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
         before = now
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            .union(edges.select("b", "b")).distinct())
+    return edges.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("component")),
+                                         F.struct(F.col("b").alias("node"), F.col("b").alias("component"))))).distinct()

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import ASCII_SPACE, documents, gram_hash, hash_set, saved, words
+from rivulet.llm.common import ASCII_SPACE, documents, gram_hash, possibly_listed, saved, words
 from rivulet.llm.components import connected_components
 
 CHUNKS, CHUNK_SIZE = 8, 4
@@ -191,8 +191,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_size: int = 5) -
 
     # Full sets are needed only of documents that share a bucket with another.
     listed = buckets.select("node").distinct()
-    maybe = hash_set(listed.select(F.xxhash64("node")))
-    sets = saved(docs.select(F.col("doc_id").alias("node"), "text").where(maybe(F.xxhash64("doc_id")))
+    sets = saved(possibly_listed(docs.select(F.col("doc_id").alias("node"), "text"), listed, "node")
                  .select("node", shingles(F.col("text"), shingle_size).alias("shingles"))
                  .join(listed, "node", "left_semi")
                  .select("node", "shingles", F.size("shingles").alias("n"), sketch("shingles").alias("sketch")))
@@ -209,7 +208,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_size: int = 5) -
               .select("key", "node", F.coalesce("component", "node").alias("component")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("key")
-    open_ = placed.join(mixed, "key").select("node", "component").distinct()
+    open_ = saved(placed.join(mixed, "key").select("node", "component").distinct())
     ranked = saved(_by_rarity(open_.join(sets, "node"), percent))
     groups = _joined(groups, saved(_confirmed(_with_centres(ranked, percent), sets, percent)))
     ranked = saved(ranked.drop("component").join(groups, "node", "left")
